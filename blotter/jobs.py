@@ -64,8 +64,8 @@ def loaded_bridge(feed: DataFrame) -> DataFrame:
 
 
 def new_lines(feed: DataFrame) -> DataFrame:
-    """Quarantine-free lines of the extracts after the earlier load."""
-    return cleanse.kept_lines(feed.where(F.col("extract_no") > SNAPSHOT_LAST_EXTRACT))
+    """Lines of the extracts after the earlier load (the source of the single-table merges)."""
+    return feed.where(F.col("extract_no") > SNAPSHOT_LAST_EXTRACT)
 
 
 # Cleansing
