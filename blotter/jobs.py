@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import analytics, audit, cleanse, history, normalize
+from blotter.operators import addresses, analytics, audit, cleanse, history, normalize
 from blotter.operators.constraints import (
     cascade_delete as cascade_delete_tables,
 )
@@ -388,3 +388,25 @@ def report_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return history.status_transitions(history.report_versions(read_feed(spark, folder)))
+
+
+# Address audits
+
+
+def heavy_hitter_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return addresses.heavy_hitter_addresses(read_feed(spark, folder))
+
+
+def near_duplicate_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return addresses.near_duplicate_addresses(read_feed(spark, folder))
+
+
+def address_match_groups(spark: SparkSession, folder: str) -> DataFrame:
+    feed = read_feed(spark, folder)
+    return addresses.address_match_groups(addresses.near_duplicate_addresses(feed), feed)
+
+
+def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from blotter.operators.clusters import hotspot_clusters as cluster, report_points
+
+    return cluster(report_points(loaded_reports(read_feed(spark, folder))))
