@@ -410,3 +410,19 @@ def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from blotter.operators.clusters import hotspot_clusters as cluster, report_points
 
     return cluster(report_points(loaded_reports(read_feed(spark, folder))))
+
+
+def repartition_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the snapshot's report table as six equal files and read it back."""
+    from blotter.sources.warehouse import repartition_write as deal
+
+    out = scratch_path(spark, "repartition-write")
+    deal(read_snapshot(spark, folder)["report"], out, n=6)
+    return spark.read.parquet(out)
+
+
+def clearance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Open reports scored by a model of later arrest, trained on report histories."""
+    from blotter.operators.model import clearance_model as fit_and_score
+
+    return fit_and_score(cleanse.kept_lines(read_feed(spark, folder)))

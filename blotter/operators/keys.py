@@ -9,10 +9,28 @@ per-bucket totals, one row per bucket, are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_key_bucket"
+# One more than the largest Unicode code point: the radix of prefix buckets.
+_CODE_POINTS = 0x110000 + 1
+
+
+def prefix_bucket(value: str, chars: int = 2) -> Column:
+    """An order-preserving bucket from the code points of a string's first ``chars`` characters.
+
+    Strings that sort earlier never get a larger bucket; null gets -1 and sorts first.
+    Needs no sampling pass, so key assignment stays one lazy plan; buckets follow the
+    data's prefixes, so use it where the distinct values are few (one extract's new
+    names) and range buckets elsewhere.
+    """
+    v = F.col(value)
+    out = F.lit(0).cast("long")
+    for i in range(chars):
+        digit = F.when(F.char_length(v) > i, F.ascii(F.substring(v, i + 1, 1)).cast("long") + 1).otherwise(0)
+        out = out * _CODE_POINTS + digit
+    return F.when(v.isNull(), F.lit(-1).cast("long")).otherwise(out)
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -27,21 +45,28 @@ def rank_keys(
     key: str = "rank",
     count: str = "lines",
     buckets: int | None = None,
+    bucket_by: Column | None = None,
 ) -> DataFrame:
     """One row per distinct ``value`` (null is one value) with ``key`` and ``count``.
 
     ``key`` = 1 + the number of input rows whose value sorts strictly before this one,
     nulls first and strings by code point: the same numbers as ``rank()`` over the
     rows, ties shared and gaps kept. Keys are 64-bit.
+
+    Buckets are ``buckets`` sampled value ranges by default (balanced, one sampling job
+    and a checkpoint), or the order-preserving expression ``bucket_by`` (lazy).
     """
     counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias(count))
     ordered = F.col(value).asc_nulls_first()
-    # Freeze the bucket assignment: it is read twice below and must not be re-sampled.
-    ranged = (
-        counts.repartitionByRange(_bucket_count(rows, buckets), ordered)
-        .withColumn(_BUCKET, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    if bucket_by is not None:
+        ranged = counts.withColumn(_BUCKET, bucket_by)
+    else:
+        # Freeze the bucket assignment: it is read twice below and must not be re-sampled.
+        ranged = (
+            counts.repartitionByRange(_bucket_count(rows, buckets), ordered)
+            .withColumn(_BUCKET, F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
     totals = ranged.groupBy(_BUCKET).agg(F.sum(count).alias("_bucket_rows"))
     offsets = totals.select(
         _BUCKET,
@@ -49,7 +74,10 @@ def rank_keys(
     )
     earlier = Window.partitionBy(_BUCKET).orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
     keyed = ranged.withColumn("_before", F.coalesce(F.sum(count).over(earlier), F.lit(0)))
-    return keyed.join(F.broadcast(offsets), _BUCKET).select(
+    # Range buckets number at most ``buckets``, so their offsets are broadcast; prefix
+    # buckets are left to adaptive execution, which broadcasts them when measured small.
+    offsets = F.broadcast(offsets) if bucket_by is None else offsets
+    return keyed.join(offsets, _BUCKET).select(
         F.col(value),
         (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(key),
         F.col(count).cast("long").alias(count),
@@ -75,6 +103,7 @@ def extend_keys(
     value: str,
     key: str,
     buckets: int | None = None,
+    bucket_by: Column | None = None,
 ) -> DataFrame:
     """Keys for the values of ``rows`` that ``existing`` lacks, numbered after its largest key.
 
@@ -87,7 +116,8 @@ def extend_keys(
     fresh = rows.select(value).where(F.col(value).isNotNull()).join(
         known, F.col(value) == F.col("_known"), "left_anti"
     )
-    # The largest existing key is a single number; read it once on the driver.
-    top = existing.agg(F.max(key)).first()[0] or 0
-    ranked = rank_keys(fresh, value, key="_rank", buckets=buckets)
-    return ranked.select((F.lit(int(top)) + F.col("_rank")).cast("long").alias(key), F.col(value))
+    ranked = rank_keys(fresh, value, key="_rank", buckets=buckets, bucket_by=bucket_by)
+    # The largest existing key: a one-row aggregate joined on a constant, kept in the plan.
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_top")).withColumn("_one", F.lit(1))
+    ranked = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
+    return ranked.select((F.col("_top") + F.col("_rank")).cast("long").alias(key), F.col(value))
