@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import addresses, analytics, audit, cleanse, history, normalize
+from blotter.operators import addresses, analytics, audit, cleanse, history, normalize, relational
 from blotter.operators.constraints import (
     cascade_delete as cascade_delete_tables,
 )
@@ -426,3 +426,195 @@ def clearance_model(spark: SparkSession, folder: str) -> DataFrame:
     from blotter.operators.model import clearance_model as fit_and_score
 
     return fit_and_score(cleanse.kept_lines(read_feed(spark, folder)))
+
+
+# Single operators of the load, each applied over the whole feed
+
+
+def _feed_as_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed under its CSV header names (names with spaces), as a delivered file reads."""
+    from blotter.schema import FEED_COLUMNS
+
+    return read_feed(spark, folder).select(*[F.col(n).alias(h) for n, h, _ in FEED_COLUMNS], "extract_no")
+
+
+# Header names of the feed columns copied unchanged into the report table, and their names there.
+REPORT_COPIED_COLUMNS = {
+    "DR_NO": "report_id_pk",
+    "Vict Age": "victim_age",
+    "AREA": "area_id_fk",
+    "Premis Cd": "premisis_id_fk",
+    "Weapon Used Cd": "weapon_id_fk",
+    "Status": "status_code",
+    "LAT": "latitude",
+    "LON": "longitude",
+}
+
+
+def select_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """The report columns copied from the feed, picked by header name and renamed."""
+    return relational.select_rename(_feed_as_delivered(spark, folder), REPORT_COPIED_COLUMNS)
+
+
+def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed line with the cleansing columns added in one projection."""
+    exprs = cleanse.cleanse_columns()
+    derived = {k: exprs[k] for k in ("date_reported", "date_occured", "location_name")}
+    return relational.derive_columns(read_feed(spark, folder), derived)
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with derived columns, minus the raw date, time and address columns they replace."""
+    return relational.drop_columns(derive_columns(spark, folder), "date_rptd", "date_occ", "time_occ", "location")
+
+
+def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that carry a report number (predicate given as SQL text)."""
+    return relational.filter_not_null(read_feed(spark, folder), "dr_no IS NOT NULL")
+
+
+def drop_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that carry an address."""
+    return relational.drop_nulls(read_feed(spark, folder), "location")
+
+
+def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with X for a missing victim sex or descent."""
+    return relational.fill_nulls(read_feed(spark, folder), {"vict_sex": cleanse.UNKNOWN_CODE, "vict_descent": cleanse.UNKNOWN_CODE})
+
+
+def _slots(spark: SparkSession, folder: str) -> DataFrame:
+    feed = read_feed(spark, folder)
+    from blotter.schema import OFFENCE_SLOTS
+
+    return relational.unpivot_slots(feed, ["dr_no", "extract_no"], OFFENCE_SLOTS, "crime_id_fk").where(
+        F.col("crime_id_fk").isNotNull()
+    )
+
+
+def left_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every filled offence slot with the offence code pairs of the feed; unknown codes keep nulls."""
+    dim = dim_crime(spark, folder)
+    return relational.left_lookup_join(_slots(spark, folder), dim, "crime_id_fk", "crime_id_pk")
+
+
+def keep_known_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled offence slots whose code is some line's primary offence (a semi join)."""
+    dim = dim_crime(spark, folder)
+    return relational.keep_known_keys(_slots(spark, folder), dim, "crime_id_fk", "crime_id_pk")
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return relational.distinct_rows(read_feed(spark, folder))
+
+
+def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return survivors_of(read_feed(spark, folder))
+
+
+def rank_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its normalized address and that address's rank key over all lines."""
+    from blotter.operators.keys import rank_surrogate_key as rank
+
+    lines = read_feed(spark, folder).select("dr_no", "extract_no", cleanse.cleanse_columns()["location_name"].alias("location_name"))
+    return rank(lines, "location_name", "location_id_pk")
+
+
+def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The location dimension in key order."""
+    return relational.sort_by_key(dim_location(spark, folder), "location_id_pk")
+
+
+def substring_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The day part (first ten characters) of both date texts."""
+    from blotter.functions.columns import substring_slice as slice_
+
+    feed = read_feed(spark, folder)
+    return feed.select("date_rptd", slice_("date_rptd", 0, 10).alias("rptd_day"), "date_occ", slice_("date_occ", 1, 10).alias("occ_day"))
+
+
+def concat_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrence day and time joined as text; null when either part is null."""
+    from blotter.functions.columns import concat_parts as join_
+
+    feed = read_feed(spark, folder)
+    return feed.select("date_occ", "time_occ", join_(F.substring("date_occ", 1, 10), F.lit(" "), F.col("time_occ").cast("string")).alias("occurred_text"))
+
+
+def collapse_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    from blotter.functions.columns import collapse_whitespace as collapse
+
+    raw = read_feed(spark, folder).select("location").where(F.col("location").isNotNull()).distinct()
+    return raw.select("location", collapse("location").alias("collapsed"))
+
+
+def abbreviate(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapsed addresses with PLACE shortened everywhere, and only as a whole word."""
+    from blotter.functions.columns import abbreviate as abbr
+    from blotter.functions.columns import collapse_whitespace as collapse
+
+    raw = read_feed(spark, folder).select("location").where(F.col("location").isNotNull()).distinct()
+    c = collapse("location")
+    return raw.select("location", abbr(c).alias("abbreviated"), abbr(c, whole_words=True).alias("abbreviated_words"))
+
+
+def parse_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The day the report was made, strictly ``MM/dd/yyyy`` in the first ten characters."""
+    return reported_date(spark, folder)
+
+
+def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The full reported-date text parsed as a 12-hour ``MM/dd/yyyy hh:mm:ss a`` timestamp."""
+    feed = read_feed(spark, folder)
+    return feed.select(
+        "date_rptd",
+        F.try_to_timestamp(F.col("date_rptd"), F.lit("MM/dd/yyyy hh:mm:ss a")).cast("timestamp_ntz").alias("reported_at"),
+    )
+
+
+def cast_to_string(spark: SparkSession, folder: str) -> DataFrame:
+    """The occurrence timestamp rendered as ``yyyy-MM-dd HH:mm:ss`` text."""
+    exprs = cleanse.cleanse_columns()
+    return read_feed(spark, folder).select(exprs["date_occured"].cast("string").alias("date_occured_text"))
+
+
+def pack_array(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's four offence slots as one array, nulls kept."""
+    from blotter.functions.columns import pack_array as pack
+    from blotter.schema import OFFENCE_SLOTS
+
+    return read_feed(spark, folder).select("dr_no", "extract_no", pack(*OFFENCE_SLOTS).alias("offence_slots"))
+
+
+def explode_array(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line and offence slot, null slots included."""
+    return relational.explode_array(pack_array(spark, folder), "offence_slots", "crime_id_fk", ["dr_no", "extract_no"])
+
+
+def extract_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The generic code-pair extraction on reporting districts: (district, area) pairs."""
+    from blotter.schema import CodeTable
+    from pyspark.sql import types as T
+
+    district = CodeTable("district", "district_id_pk", "area_id_fk", "rpt_dist_no", "area", T.IntegerType())
+    return normalize.code_pairs(read_feed(spark, folder), district)
+
+
+def fact_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report fact of a first load, computed without writing anything."""
+    tables, _ = load.first_load_tables(cleanse.kept_lines(read_feed(spark, folder)))
+    return tables["report"]
+
+
+def merge_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of all eight tables after merging the newer extracts into the snapshot."""
+    from functools import reduce
+
+    merged = load.merge_all(read_snapshot(spark, folder), read_feed(spark, folder), SNAPSHOT_LAST_EXTRACT)
+    counts = [merged[n].select(F.lit(n).alias("table_name"), F.lit(1).alias("_one")) for n in TABLE_ORDER]
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def load_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """A first load of the snapshot's extracts, then the newer extracts merged into it."""
+    return load.load_pipeline(spark, read_feed(spark, folder), SNAPSHOT_LAST_EXTRACT, scratch_path(spark, "pipeline"))

@@ -279,3 +279,87 @@ CONFORM_TO_SCHEMA = " UNION ALL ".join(
     f"FROM dw_{t} WHERE coalesce({cond}, false)"
     for t, c, cond, p in _CONFORM
 )
+
+SELECT_RENAME = """SELECT dr_no AS report_id_pk, vict_age AS victim_age, area AS area_id_fk, premis_cd AS premisis_id_fk,
+  weapon_used_cd AS weapon_id_fk, status AS status_code, lat AS latitude, lon AS longitude FROM incident_feed"""
+DERIVE_COLUMNS = (
+    f"SELECT *, {day('date_rptd')} AS date_reported, {OCCURRED} AS date_occured, "
+    f"{normalized('location')} AS location_name FROM incident_feed"
+)
+DROP_COLUMNS = f"SELECT * EXCLUDE (date_rptd, date_occ, time_occ, location) FROM ({DERIVE_COLUMNS}) d"
+FILTER_NOT_NULL = "SELECT * FROM incident_feed WHERE dr_no IS NOT NULL"
+DROP_NULLS = "SELECT * FROM incident_feed WHERE location IS NOT NULL"
+FILL_NULLS = (
+    "SELECT * REPLACE (coalesce(vict_sex, 'X') AS vict_sex, coalesce(vict_descent, 'X') AS vict_descent) "
+    "FROM incident_feed"
+)
+_SLOTS = """(SELECT dr_no, extract_no, crime_id_fk FROM (
+  SELECT dr_no, extract_no, unnest([crm_cd_1, crm_cd_2, crm_cd_3, crm_cd_4]) AS crime_id_fk FROM incident_feed) u
+  WHERE crime_id_fk IS NOT NULL)"""
+LEFT_LOOKUP_JOIN = f"""SELECT s.dr_no, s.extract_no, s.crime_id_fk, d.crime_id_pk, d.crime_desc
+FROM {_SLOTS} s LEFT JOIN ({DIM_CRIME}) d ON s.crime_id_fk = d.crime_id_pk"""
+KEEP_KNOWN_KEYS = f"""SELECT dr_no, extract_no, crime_id_fk FROM {_SLOTS} s
+WHERE crime_id_fk IN (SELECT crm_cd FROM incident_feed WHERE crm_cd IS NOT NULL)"""
+DISTINCT_ROWS = "SELECT DISTINCT * FROM incident_feed"
+DEDUPE_BY_KEY = LATEST_LINE_PER_REPORT
+RANK_SURROGATE_KEY = f"""SELECT dr_no, extract_no, location_name,
+  CAST(rank() OVER (ORDER BY location_name ASC NULLS FIRST) AS BIGINT) AS location_id_pk
+FROM (SELECT dr_no, extract_no, {normalized('location')} AS location_name FROM incident_feed) n"""
+SORT_BY_KEY = DIM_LOCATION
+SUBSTRING_SLICE = (
+    "SELECT date_rptd, substr(date_rptd, 1, 10) AS rptd_day, date_occ, substr(date_occ, 1, 10) AS occ_day "
+    "FROM incident_feed"
+)
+CONCAT_PARTS = (
+    "SELECT date_occ, time_occ, substr(date_occ, 1, 10) || ' ' || CAST(time_occ AS VARCHAR) AS occurred_text "
+    "FROM incident_feed"
+)
+_COLLAPSED = "regexp_replace(location, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')"
+COLLAPSE_WHITESPACE = (
+    f"SELECT location, {_COLLAPSED} AS collapsed "
+    "FROM (SELECT DISTINCT location FROM incident_feed WHERE location IS NOT NULL) d"
+)
+PARSE_DATE = REPORTED_DATE
+CAST_TO_STRING = f"SELECT CAST({OCCURRED} AS VARCHAR) AS date_occured_text FROM incident_feed"
+PACK_ARRAY = "SELECT dr_no, extract_no, [crm_cd_1, crm_cd_2, crm_cd_3, crm_cd_4] AS offence_slots FROM incident_feed"
+EXPLODE_ARRAY = (
+    "SELECT dr_no, extract_no, unnest([crm_cd_1, crm_cd_2, crm_cd_3, crm_cd_4]) AS crime_id_fk FROM incident_feed"
+)
+EXTRACT_DIMENSION = (
+    "SELECT DISTINCT rpt_dist_no AS district_id_pk, area AS area_id_fk FROM incident_feed WHERE rpt_dist_no IS NOT NULL"
+)
+
+_NAMES = f"(SELECT DISTINCT {normalized('location')} AS name FROM incident_feed WHERE location IS NOT NULL)"
+HEAVY_HITTER_ADDRESSES = f"""SELECT location_name, count(*) AS line_estimate
+FROM (SELECT {normalized('location')} AS location_name FROM incident_feed) n
+WHERE location_name IS NOT NULL GROUP BY location_name
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM incident_feed)"""
+NEAR_DUPLICATE_ADDRESSES = f"""WITH t AS (SELECT name, split_part(ltrim(name, ' '), ' ', 1) AS token FROM {_NAMES} n)
+SELECT a.name AS name_a, b.name AS name_b, CAST(levenshtein(a.name, b.name) AS INTEGER) AS distance
+FROM t a JOIN t b ON a.token = b.token AND a.name < b.name
+WHERE levenshtein(a.name, b.name) <= 2"""
+ADDRESS_MATCH_GROUPS = f"""WITH RECURSIVE pairs AS ({NEAR_DUPLICATE_ADDRESSES}),
+e AS (SELECT name_a AS s, name_b AS d FROM pairs UNION SELECT name_b, name_a FROM pairs),
+reach(name, other) AS (
+  SELECT name, name FROM {_NAMES} n
+  UNION SELECT r.name, e.d FROM reach r JOIN e ON r.other = e.s)
+SELECT name AS location_name, min(other) AS group_name, count(DISTINCT other) AS group_size FROM reach GROUP BY name"""
+
+_VERSION_COLUMNS = [
+    "date_reported", "date_occured", "victim_age", "victim_sex", "victim_decent", "area_id_fk",
+    "premisis_id_fk", "weapon_id_fk", "location_name", "status_code", "latitude", "longitude",
+]
+_VERSIONS = f"(SELECT report_id_pk, extract_no, {', '.join(_VERSION_COLUMNS)} FROM ({reports('incident_feed', 'dr_no, extract_no')}) r)"
+_SAME_AS_PREVIOUS = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in _VERSION_COLUMNS)
+REPORT_HISTORY_SCD2 = f"""WITH f AS (
+  SELECT *, (lag(extract_no) OVER w IS NULL OR NOT ({_SAME_AS_PREVIOUS})) AS run_start
+  FROM {_VERSIONS} v WINDOW w AS (PARTITION BY report_id_pk ORDER BY extract_no))
+SELECT report_id_pk, extract_no AS valid_from_extract,
+  CAST(lead(extract_no) OVER (PARTITION BY report_id_pk ORDER BY extract_no) - 1 AS INTEGER) AS valid_to_extract,
+  {', '.join(_VERSION_COLUMNS)}
+FROM f WHERE run_start"""
+STATUS_TRANSITIONS = f"""WITH p AS (
+  SELECT lag(status_code) OVER w AS from_status, status_code AS to_status, lag(extract_no) OVER w AS prev
+  FROM {_VERSIONS} v WINDOW w AS (PARTITION BY report_id_pk ORDER BY extract_no))
+SELECT from_status, to_status, count(*) AS changes FROM p
+WHERE prev IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY ALL"""

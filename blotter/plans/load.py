@@ -29,7 +29,7 @@ from blotter.operators.normalize import (
 from blotter.operators.survivors import latest_line_per_report
 from blotter.schema import CODE_TABLES, TABLE_ORDER
 from blotter.sources.feed import read_feed
-from blotter.sources.warehouse import StagingArea, conform_columns, table_path
+from blotter.sources.warehouse import StagingArea, conform_columns, read_tables, table_path
 
 
 class LoadError(RuntimeError):
@@ -145,7 +145,11 @@ def first_load(spark: SparkSession, feed_path: str, warehouse: str, fmt: str = "
     Lines breaking a length rule are quarantined (written to ``quarantine``) and take no
     further part. Returns the published report table.
     """
-    feed = read_feed(spark, feed_path, fmt)
+    return first_load_lines(spark, read_feed(spark, feed_path, fmt), warehouse)
+
+
+def first_load_lines(spark: SparkSession, feed: DataFrame, warehouse: str) -> DataFrame:
+    """:func:`first_load` of already read feed lines."""
     tables, survivors = first_load_tables(kept_lines(feed))
     try:
         publish(spark, tables, warehouse, extra={"quarantine": quarantined_lines(feed)})
@@ -173,3 +177,22 @@ def incremental_load(
     finally:
         survivors.unpersist()
     return spark.read.parquet(table_path(warehouse, "report"))
+
+
+def load_pipeline(
+    spark: SparkSession, feed: DataFrame, first_extracts: int, warehouse_root: str
+) -> DataFrame:
+    """The whole job twice over: a first load of extracts up to ``first_extracts``, then the
+    later extracts merged into it. Each load writes its own complete table set
+    (``<root>/first`` and ``<root>/merged``); returns the merged report table.
+    """
+    root = warehouse_root.rstrip("/")
+    first_load_lines(spark, feed.where(F.col("extract_no") <= first_extracts), f"{root}/first")
+    previous = read_tables(spark, f"{root}/first")
+    return incremental_load(spark, feed, previous, f"{root}/merged", first_extracts)
+
+
+def merge_all(previous: Mapping[str, DataFrame], feed: DataFrame, after_extract: int) -> dict[str, DataFrame]:
+    """All eight tables of ``previous`` with the quarantine-free lines of later extracts merged in."""
+    tables, _ = merged_tables(previous, kept_lines(feed.where(F.col("extract_no") > after_extract)))
+    return tables

@@ -48,29 +48,50 @@ MERGE_STATUS = merge_codes("status")
 MERGE_CRIME = merge_codes("crime")
 
 
-def merge_location(src: str = NEW) -> str:
+def merge_location(src: str = NEW, target: str = "dw_location") -> str:
     return f"""WITH n AS (SELECT {normalized('location')} AS name FROM {src} x),
 fresh AS (SELECT name FROM n WHERE name IS NOT NULL
-          AND name NOT IN (SELECT location_name FROM dw_location WHERE location_name IS NOT NULL)),
+          AND name NOT IN (SELECT location_name FROM {target} t0 WHERE location_name IS NOT NULL)),
 ranked AS (SELECT name, min(r) AS r FROM (SELECT name, rank() OVER (ORDER BY name) AS r FROM fresh) q GROUP BY name)
-SELECT location_id_pk, location_name FROM dw_location
+SELECT location_id_pk, location_name FROM {target} t1
 UNION ALL
-SELECT CAST(coalesce((SELECT max(location_id_pk) FROM dw_location), 0) + r AS BIGINT), name FROM ranked"""
+SELECT CAST(coalesce((SELECT max(location_id_pk) FROM {target} t2), 0) + r AS BIGINT), name FROM ranked"""
 
 
 MERGE_LOCATION = merge_location()
 
 
-def merge_report(src: str = NEW) -> str:
-    return f"""WITH loc AS ({merge_location(src)}),
+def merge_report(src: str = NEW, target: str = "dw_report", location: str = "dw_location") -> str:
+    return f"""WITH loc AS ({merge_location(src, location)}),
 names AS (SELECT location_name, min(location_id_pk) AS id FROM loc WHERE location_name IS NOT NULL GROUP BY 1),
 src AS (SELECT r.*, names.id AS location_id_fk FROM ({reports(src)}) r LEFT JOIN names ON r.location_name = names.location_name)
-SELECT {REPORT_SELECT} FROM dw_report WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.report_id_pk = dw_report.report_id_pk)
+SELECT {REPORT_SELECT} FROM {target} t WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.report_id_pk = t.report_id_pk)
 UNION ALL SELECT {REPORT_SELECT} FROM src"""
 
 
 MERGE_REPORT = merge_report()
 INCREMENTAL_LOAD = merge_report(NEW_KEPT)
+
+
+def first_load_location(src: str) -> str:
+    return f"""SELECT location_id AS location_id_pk, location_name FROM (
+  SELECT location_name, min(k) AS location_id FROM (
+    SELECT location_name, rank() OVER (ORDER BY location_name ASC NULLS FIRST) AS k
+    FROM (SELECT {normalized('location')} AS location_name FROM {src} kl) n) r
+  GROUP BY location_name) g WHERE location_name IS NOT NULL"""
+
+
+def first_load_report(src: str) -> str:
+    return f"""SELECT r.report_id_pk, r.date_reported, r.date_occured, r.victim_age, r.victim_sex, r.victim_decent,
+  r.area_id_fk, r.premisis_id_fk, r.weapon_id_fk, CAST(l.location_id_pk AS BIGINT) AS location_id_fk, r.status_code,
+  r.latitude, r.longitude
+FROM ({reports(src)}) r LEFT JOIN ({first_load_location(src)}) l ON r.location_name = l.location_name"""
+
+
+FIRST_EXTRACTS_KEPT = f"(SELECT * FROM incident_feed WHERE extract_no <= 30 AND NOT {TOO_LONG})"
+LOAD_PIPELINE = merge_report(
+    NEW_KEPT, f"({first_load_report(FIRST_EXTRACTS_KEPT)})", f"({first_load_location(FIRST_EXTRACTS_KEPT)})"
+)
 MERGE_BRIDGE = f"""WITH s AS ({bridge(NEW)})
 SELECT report_id_fk, crime_id_fk FROM dw_crime_report
 UNION ALL SELECT report_id_fk, crime_id_fk FROM s
@@ -104,11 +125,4 @@ UNION ALL SELECT 'location_tmp', count(DISTINCT {normalized('location')}) FROM {
 UNION ALL SELECT 'report_tmp', count(DISTINCT dr_no) FROM {KEPT} k
 UNION ALL SELECT 'crime_report_tmp', count(*) FROM ({bridge(KEPT)}) b"""
 
-TRUNCATE_TABLES = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS rows_after FROM (SELECT count(*) FROM dw_{t}) x"
-    for t in ["area", "premisis", "weapon", "status", "crime", "location", "report", "crime_report"]
-)
-DROP_STAGING = "SELECT CAST(NULL AS VARCHAR) AS table_name FROM incident_feed WHERE false"
 REPARTITION_WRITE = f"SELECT {REPORT_SELECT} FROM dw_report"
-CSV_FEED_READ = "SELECT * FROM incident_feed"
-JDBC_TABLE_READ = REPARTITION_WRITE

@@ -67,6 +67,33 @@ STATEMENTS = {
     "cascade_update": plan_sql.CASCADE_UPDATE,
     "cascade_delete": plan_sql.CASCADE_DELETE,
     "stage_tables": plan_sql.STAGE_TABLES,
+    "select_rename": op_sql.SELECT_RENAME,
+    "derive_columns": op_sql.DERIVE_COLUMNS,
+    "drop_columns": op_sql.DROP_COLUMNS,
+    "filter_not_null": op_sql.FILTER_NOT_NULL,
+    "drop_nulls": op_sql.DROP_NULLS,
+    "fill_nulls": op_sql.FILL_NULLS,
+    "left_lookup_join": op_sql.LEFT_LOOKUP_JOIN,
+    "keep_known_keys": op_sql.KEEP_KNOWN_KEYS,
+    "distinct_rows": op_sql.DISTINCT_ROWS,
+    "dedupe_by_key": op_sql.DEDUPE_BY_KEY,
+    "rank_surrogate_key": op_sql.RANK_SURROGATE_KEY,
+    "sort_by_key": op_sql.SORT_BY_KEY,
+    "substring_slice": op_sql.SUBSTRING_SLICE,
+    "concat_parts": op_sql.CONCAT_PARTS,
+    "collapse_whitespace": op_sql.COLLAPSE_WHITESPACE,
+    "parse_date": op_sql.PARSE_DATE,
+    "cast_to_string": op_sql.CAST_TO_STRING,
+    "pack_array": op_sql.PACK_ARRAY,
+    "explode_array": op_sql.EXPLODE_ARRAY,
+    "extract_dimension": op_sql.EXTRACT_DIMENSION,
+    "fact_report": plan_sql.FIRST_LOAD,
+    "load_pipeline": plan_sql.LOAD_PIPELINE,
+    "heavy_hitter_addresses": op_sql.HEAVY_HITTER_ADDRESSES,
+    "near_duplicate_addresses": op_sql.NEAR_DUPLICATE_ADDRESSES,
+    "address_match_groups": op_sql.ADDRESS_MATCH_GROUPS,
+    "report_history_scd2": op_sql.REPORT_HISTORY_SCD2,
+    "status_transitions": op_sql.STATUS_TRANSITIONS,
 }
 
 
