@@ -29,7 +29,7 @@ from blotter.operators.normalize import (
 from blotter.operators.survivors import latest_line_per_report
 from blotter.schema import CODE_TABLES, TABLE_ORDER
 from blotter.sources.feed import read_feed
-from blotter.sources.warehouse import StagingArea, conform_columns, read_tables, table_path
+from blotter.sources.warehouse import StagingArea, conform_columns, read_tables, table_path, write_tables
 
 
 class LoadError(RuntimeError):
@@ -130,10 +130,8 @@ def publish(
         bad = introduced_violations(staged, baseline).limit(20).collect()
         if bad:
             raise LoadError(f"key violations, nothing published: {[r.asDict() for r in bad]}")
-        for name in TABLE_ORDER:
-            staged[name].write.mode("overwrite").parquet(table_path(warehouse, name))
-        for name, df in (extra or {}).items():
-            df.write.mode("overwrite").parquet(table_path(warehouse, name))
+        published = {**{n: staged[n] for n in TABLE_ORDER}, **(extra or {})}
+        write_tables(published, warehouse)
         return spark.createDataFrame(counts.collect(), counts.schema)
     finally:
         staging.close()

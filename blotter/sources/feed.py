@@ -22,11 +22,15 @@ CSV_OPTIONS: dict[str, str] = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Written empty strings are quoted (""), so they read back as empty strings, not nulls.
+CSV_WRITE_OPTIONS: dict[str, str] = {**CSV_OPTIONS, "emptyValue": '""'}
+# On read, the parser hands an unquoted empty field over as ``nullValue`` and a quoted one
+# as ``emptyValue``; a null marker that is not the empty string keeps the two apart.
+CSV_READ_OPTIONS: dict[str, str] = {**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
 
 
 class FeedSchemaError(ValueError):
@@ -59,7 +63,7 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     schema = T.StructType(CSV_HEADER_SCHEMA.fields + [T.StructField(EXTRACT_COLUMN, T.IntegerType(), True)])
     raw = (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("multiLine", "true" if multi_line else "false")
@@ -75,7 +79,7 @@ def write_feed_csv(feed: DataFrame, path: str, mode: str = "error") -> None:
     out = feed.select(
         *[F.col(name).alias(header) for name, header, _ in FEED_COLUMNS], F.col(EXTRACT_COLUMN)
     )
-    out.write.mode(mode).options(**CSV_OPTIONS).partitionBy(EXTRACT_COLUMN).csv(path)
+    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).partitionBy(EXTRACT_COLUMN).csv(path)
 
 
 def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
