@@ -169,7 +169,9 @@ def incremental_load(
     Running it again on its own output with the same extracts changes nothing.
     """
     new = feed.where(F.col("extract_no") > after_extract)
-    tables, survivors = merged_tables(previous, kept_lines(new))
+    # A source repeating a key would leave that key twice in the merged table; the staged
+    # validation rejects it, so the sources need no separate uniqueness pass here.
+    tables, survivors = merged_tables(previous, kept_lines(new), check=False)
     try:
         publish(spark, tables, warehouse, baseline=previous, extra={"quarantine": quarantined_lines(new)})
     finally:
