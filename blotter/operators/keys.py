@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_key_bucket"
+# Sorts before every real bucket (range buckets are partition ids, prefix buckets >= -1).
+_FIRST_BUCKET = -(2**62)
 # One more than the largest Unicode code point: the radix of prefix buckets.
 _CODE_POINTS = 0x110000 + 1
 
@@ -46,6 +48,7 @@ def rank_keys(
     count: str = "lines",
     buckets: int | None = None,
     bucket_by: Column | None = None,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """One row per distinct ``value`` (null is one value) with ``key`` and ``count``.
 
@@ -55,6 +58,8 @@ def rank_keys(
 
     Buckets are ``buckets`` sampled value ranges by default (balanced, one sampling job
     and a checkpoint), or the order-preserving expression ``bucket_by`` (lazy).
+    ``base``, a one-row frame with column ``_base``, is added to every key: it enters the
+    prefix sum as a bucket ahead of all others.
     """
     counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias(count))
     ordered = F.col(value).asc_nulls_first()
@@ -68,6 +73,9 @@ def rank_keys(
             .checkpoint(eager=True)
         )
     totals = ranged.groupBy(_BUCKET).agg(F.sum(count).alias("_bucket_rows"))
+    if base is not None:
+        lead = base.select(F.lit(_FIRST_BUCKET).alias(_BUCKET), F.col("_base").cast("long").alias("_bucket_rows"))
+        totals = totals.select(F.col(_BUCKET).cast("long").alias(_BUCKET), "_bucket_rows").unionByName(lead)
     offsets = totals.select(
         _BUCKET,
         (F.sum("_bucket_rows").over(Window.orderBy(_BUCKET)) - F.col("_bucket_rows")).alias("_offset"),
@@ -116,8 +124,8 @@ def extend_keys(
     fresh = rows.select(value).where(F.col(value).isNotNull()).join(
         known, F.col(value) == F.col("_known"), "left_anti"
     )
-    ranked = rank_keys(fresh, value, key="_rank", buckets=buckets, bucket_by=bucket_by)
-    # The largest existing key: a one-row aggregate joined on a constant, kept in the plan.
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_top")).withColumn("_one", F.lit(1))
-    ranked = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
-    return ranked.select((F.col("_top") + F.col("_rank")).cast("long").alias(key), F.col(value))
+    # The largest existing key enters the prefix sum as the first bucket's rows, so every
+    # new key lands after it without joining a scalar to each row.
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_base"))
+    ranked = rank_keys(fresh, value, key="_rank", buckets=buckets, bucket_by=bucket_by, base=top)
+    return ranked.select(F.col("_rank").cast("long").alias(key), F.col(value))
