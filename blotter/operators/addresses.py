@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import normalize_address
@@ -20,11 +20,11 @@ def heavy_hitter_addresses(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """Addresses carrying at least ``share`` of all lines, with their line counts.
 
     Counts are exact: each task counts its own lines per address before the shuffle, so
-    an address holding a third of the feed moves as one row per task. The total is a
-    single number read on the driver.
+    an address holding a third of the feed moves as one row per task. The line total is
+    a single number read on the driver (a count that reads no columns).
     """
-    counts = address_names(feed).groupBy("location_name").agg(F.count(F.lit(1)).alias("line_estimate")).persist()
-    total = counts.agg(F.sum("line_estimate")).first()[0] or 0
+    total = feed.count()
+    counts = address_names(feed).groupBy("location_name").agg(F.count(F.lit(1)).alias("line_estimate"))
     return counts.where(F.col("location_name").isNotNull() & (F.col("line_estimate") >= F.lit(share * total)))
 
 
@@ -76,18 +76,23 @@ def near_duplicate_addresses(feed: DataFrame, max_edits: int = MAX_EDITS) -> Dat
         .withColumn("token", leading_token(F.col("location_name")))
     )
     shared = names.groupBy("token").count().where(F.col("count") > 1).select("token")
-    # One hash partitioning on (token, variant) serves the deduplication of repeated
-    # variants and both sides of the self-join, which reuse that exchange.
-    keyed = (
+    # Variant rows cross one shuffle, into a window per (token, variant) key that keeps
+    # only keys held by two different names. Most keys belong to a single name, so the
+    # rows that meet are few; they are checkpointed and self-joined from there.
+    per_key = Window.partitionBy("token", "variant")
+    meeting = (
         deletion_variants(names.join(shared, "token", "left_semi"))
-        .select("location_name", "token", "variant")
-        .repartition("token", "variant")
-        .dropDuplicates(["token", "variant", "location_name"])
+        .select("token", "variant", "location_name")
+        .withColumn("_lo", F.min("location_name").over(per_key))
+        .withColumn("_hi", F.max("location_name").over(per_key))
+        .where(F.col("_lo") < F.col("_hi"))
+        .select("token", "variant", "location_name")
+        .checkpoint(eager=True)
     )
-    a = keyed.select(F.col("location_name").alias("name_a"), "token", "variant")
-    b = keyed.select(F.col("location_name").alias("name_b"), "token", "variant")
-    # Both sides grow with the data and the planner underestimates exploded rows, so the
-    # join is pinned to a sort-merge join (spillable, skew-split by adaptive execution).
+    a = meeting.select(F.col("location_name").alias("name_a"), "token", "variant")
+    b = meeting.select(F.col("location_name").alias("name_b"), "token", "variant")
+    # Pinned to a sort-merge join: both sides grow with the data and the planner
+    # underestimates exploded rows; adaptive execution splits a skewed key.
     candidates = (
         a.join(b.hint("merge"), ["token", "variant"])
         .where(F.col("name_a") < F.col("name_b"))
