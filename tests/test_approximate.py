@@ -15,7 +15,7 @@ def test_feed_column_profile_within_five_percent(spark):
     assert set(got) == set(FEED_NAMES)
     con = duck(SCALE)
     for c in FEED_NAMES:
-        non_null, distinct = con.execute(f"SELECT count({c}), count(DISTINCT {c}) FROM incident_feed").fetchone()
+        non_null, distinct = con.execute(f"SELECT count({c}), count(DISTINCT {c}) FROM incident_feed").fetchall()[0]
         assert got[c][0] == non_null, c
         assert abs(got[c][1] - distinct) <= 0.05 * distinct, c
 
