@@ -116,25 +116,44 @@ def publish(
     warehouse: str,
     baseline: Mapping[str, DataFrame] | None = None,
     extra: Mapping[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Stage, validate and publish a table set; returns the staged row counts.
-
-    Raises :class:`LoadError` and publishes nothing when the staged tables have key
-    violations (beyond those of ``baseline``). Staging tables are dropped either way.
-    ``extra`` tables (such as the quarantine) are written after the eight.
+    staged: bool = True,
+) -> None:
+    """Validate a table set, then publish it; nothing is written when validation fails.
+
+    By default the eight tables are written as catalog staging tables (``<name>_tmp``,
+    concurrently), checked there for key violations (beyond those of ``baseline``) in one
+    action, copied into place, and the staging tables dropped. Without ``staged`` they are
+    persisted instead, validated and written once; that saves the second write of every
+    table but builds all eight inside the validation job, which was slower on small data.
+    Raises :class:`LoadError` on a violation. ``extra`` tables (such as the quarantine) are
+    written along with the eight.
     """
-    staging = StagingArea(spark, f"{warehouse.rstrip('/')}/_staging")
+    if staged:
+        staging = StagingArea(spark, f"{warehouse.rstrip('/')}/_staging")
+        try:
+            staging.stage(tables)
+            _publish_checked(staging.tables(), warehouse, baseline, extra)
+        finally:
+            staging.close()
+        return
+    kept = {n: tables[n].persist(StorageLevel.MEMORY_AND_DISK) for n in TABLE_ORDER}
     try:
-        counts = staging.stage(tables)
-        staged = staging.tables()
-        bad = introduced_violations(staged, baseline).limit(20).collect()
-        if bad:
-            raise LoadError(f"key violations, nothing published: {[r.asDict() for r in bad]}")
-        published = {**{n: staged[n] for n in TABLE_ORDER}, **(extra or {})}
-        write_tables(published, warehouse)
-        return spark.createDataFrame(counts.collect(), counts.schema)
+        _publish_checked(kept, warehouse, baseline, extra)
     finally:
-        staging.close()
+        for df in kept.values():
+            df.unpersist()
+
+
+def _publish_checked(
+    tables: Mapping[str, DataFrame],
+    warehouse: str,
+    baseline: Mapping[str, DataFrame] | None,
+    extra: Mapping[str, DataFrame] | None,
+) -> None:
+    bad = introduced_violations(tables, baseline).limit(20).collect()
+    if bad:
+        raise LoadError(f"key violations, nothing published: {[r.asDict() for r in bad]}")
+    write_tables({**{n: tables[n] for n in TABLE_ORDER}, **(extra or {})}, warehouse)
 
 
 def first_load(spark: SparkSession, feed_path: str, warehouse: str, fmt: str = "parquet") -> DataFrame:

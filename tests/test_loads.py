@@ -28,11 +28,12 @@ def test_first_load_then_rerun_of_newer_extracts_changes_nothing(spark):
     assert first.count() <= merged.count()
 
 
-def test_publish_refuses_broken_keys_and_writes_nothing(spark):
+@pytest.mark.parametrize("staged", [True, False])
+def test_publish_refuses_broken_keys_and_writes_nothing(spark, staged):
     tables = {n: spark.createDataFrame([], TABLE_SCHEMAS[n]) for n in TABLE_ORDER}
     tables["area"] = spark.createDataFrame([(1, "a"), (1, "b")], TABLE_SCHEMAS["area"])
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "wh")
     with pytest.raises(load.LoadError):
-        load.publish(spark, tables, root)
+        load.publish(spark, tables, root, staged=staged)
     assert not os.path.exists(os.path.join(root, "area"))
     assert not any(n.startswith("_staging") for n in os.listdir(root)) if os.path.exists(root) else True
