@@ -247,7 +247,7 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     after = cascade_delete_tables(before, "weapon", smallest)
     out = scratch_path(spark, "cascade-delete")
     changed = {n: after[n] for n in ("weapon", "report", "crime_report")}
-    write_tables(changed, out)
+    write_tables(changed, out, mode="error")
     written = read_tables(spark, out, changed)
     rows = []
     for name in TABLE_ORDER:
@@ -263,7 +263,7 @@ def cascade_update(spark: SparkSession, folder: str) -> DataFrame:
     mapping = spark.createDataFrame([(1, 99)], "old int, new int")
     after = cascade_update_tables(before, "area", "area_id_pk", mapping)
     out = scratch_path(spark, "cascade-update")
-    write_tables({"area": after["area"], "report": after["report"]}, out)
+    write_tables({"area": after["area"], "report": after["report"]}, out, mode="error")
     return spark.read.parquet(table_path(out, "report"))
 
 

@@ -153,7 +153,8 @@ def _publish_checked(
     bad = introduced_violations(tables, baseline).limit(20).collect()
     if bad:
         raise LoadError(f"key violations, nothing published: {[r.asDict() for r in bad]}")
-    write_tables({**{n: tables[n] for n in TABLE_ORDER}, **(extra or {})}, warehouse)
+    # A load publishes into a new location; an existing table there is an error, never overwritten.
+    write_tables({**{n: tables[n] for n in TABLE_ORDER}, **(extra or {})}, warehouse, mode="error")
 
 
 def first_load(spark: SparkSession, feed_path: str, warehouse: str, fmt: str = "parquet") -> DataFrame:
