@@ -131,7 +131,7 @@ def publish(
     if staged:
         staging = StagingArea(spark, f"{warehouse.rstrip('/')}/_staging")
         try:
-            staging.stage(tables)
+            staging.stage(tables, count=False)
             _publish_checked(staging.tables(), warehouse, baseline, extra)
         finally:
             staging.close()
