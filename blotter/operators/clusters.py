@@ -33,22 +33,34 @@ def nearest_centre(lat: np.ndarray, lon: np.ndarray, centres: np.ndarray) -> np.
 
 
 def _round_partials(ids: np.ndarray, current: np.ndarray, previous: np.ndarray | None):
+    """The per-partition step of one round.
+
+    Self-contained (only numpy and pandas inside), so Python workers need nothing of this
+    package: the closure travels to them by value.
+    """
     k = len(ids)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        s_lat = np.zeros(k)
-        s_lon = np.zeros(k)
-        n = np.zeros(k, dtype=np.int64)
+        import numpy
+        import pandas
+
+        def nearest(lat, lon, centres):
+            d = (lat[:, None] - centres[None, :, 0]) ** 2 + (lon[:, None] - centres[None, :, 1]) ** 2
+            return d.argmin(axis=1)
+
+        s_lat = numpy.zeros(k)
+        s_lon = numpy.zeros(k)
+        n = numpy.zeros(k, dtype=numpy.int64)
         changed = 0
         for pdf in batches:
             lat = pdf["lat"].to_numpy(dtype=float)
             lon = pdf["lon"].to_numpy(dtype=float)
-            a = nearest_centre(lat, lon, current)
-            s_lat += np.bincount(a, weights=lat, minlength=k)
-            s_lon += np.bincount(a, weights=lon, minlength=k)
-            n += np.bincount(a, minlength=k)
-            changed += len(a) if previous is None else int((a != nearest_centre(lat, lon, previous)).sum())
-        yield pd.DataFrame({"c": ids, "s_lat": s_lat, "s_lon": s_lon, "n": n, "changed": np.full(k, changed)})
+            a = nearest(lat, lon, current)
+            s_lat += numpy.bincount(a, weights=lat, minlength=k)
+            s_lon += numpy.bincount(a, weights=lon, minlength=k)
+            n += numpy.bincount(a, minlength=k)
+            changed += len(a) if previous is None else int((a != nearest(lat, lon, previous)).sum())
+        yield pandas.DataFrame({"c": ids, "s_lat": s_lat, "s_lon": s_lon, "n": n, "changed": numpy.full(k, changed)})
 
     return run
 

@@ -111,3 +111,28 @@ def test_components_match_union_find(spark):
     got = {r.node: r.label for r in connected_components(node_df, edge_df).collect()}
     assert got == want
     assert connected_components(node_df, edge_df.where(F.lit(False))).where("node != label").count() == 0
+
+
+def test_round_step_needs_nothing_of_this_package_on_workers():
+    import subprocess
+    import sys
+
+    import pandas as pd
+    from pyspark import cloudpickle
+
+    from blotter.operators.clusters import _round_partials
+
+    step = _round_partials(np.array([1, 2]), np.array([[0.0, 0.0], [1.0, 1.0]]), None)
+    payload = cloudpickle.dumps(step)
+    batch = pd.DataFrame({"lat": [0.1, 0.9, 1.2], "lon": [0.0, 1.0, 1.1]})
+    code = (
+        "import pickle, sys\n"
+        "sys.path = [p for p in sys.path if 'repo' not in p]\n"
+        "step, batch = pickle.loads(sys.stdin.buffer.read())\n"
+        "out = next(step(iter([batch])))\n"
+        "print(list(out['n']))\n"
+    )
+    run = subprocess.run(
+        [sys.executable, "-c", code], input=cloudpickle.dumps((step, batch)), capture_output=True, cwd="/", check=True
+    )
+    assert payload and run.stdout.decode().strip() == "[1, 2]"
