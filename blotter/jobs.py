@@ -7,10 +7,14 @@ folder of the session's shared checkpoint location and return what they wrote, r
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from blotter.operators import addresses, analytics, audit, cleanse, history, normalize, relational
+from blotter.functions import columns
+from blotter.operators import addresses, analytics, audit, cleanse, clusters, history, keys, model, normalize, relational
 from blotter.operators.constraints import (
     cascade_delete as cascade_delete_tables,
 )
@@ -30,9 +34,10 @@ from blotter.operators.keys import extend_keys
 from blotter.operators.merge import insert_missing, upsert
 from blotter.operators.survivors import latest_line_per_report as survivors_of
 from blotter.plans import load
-from blotter.schema import CODE_TABLES, TABLE_ORDER
+from blotter.schema import CODE_TABLES, FEED_COLUMNS, OFFENCE_SLOTS, TABLE_ORDER, CodeTable
 from blotter.session import scratch_path
 from blotter.sources.feed import read_feed_parquet
+from blotter.sources import warehouse
 from blotter.sources.warehouse import StagingArea, read_tables, table_path, write_tables
 
 # Extracts 1..30 went into the earlier warehouse load; later ones are new.
@@ -407,25 +412,20 @@ def address_match_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    from blotter.operators.clusters import hotspot_clusters as cluster, report_points
-
-    return cluster(report_points(loaded_reports(read_feed(spark, folder))))
+    """Report coordinates clustered into hotspots, seeded from area centroids."""
+    return clusters.hotspot_clusters(clusters.report_points(loaded_reports(read_feed(spark, folder))))
 
 
 def repartition_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the snapshot's report table as six equal files and read it back."""
-    from blotter.sources.warehouse import repartition_write as deal
-
     out = scratch_path(spark, "repartition-write")
-    deal(read_snapshot(spark, folder)["report"], out, n=6)
+    warehouse.repartition_write(read_snapshot(spark, folder)["report"], out, n=6)
     return spark.read.parquet(out)
 
 
 def clearance_model(spark: SparkSession, folder: str) -> DataFrame:
     """Open reports scored by a model of later arrest, trained on report histories."""
-    from blotter.operators.model import clearance_model as fit_and_score
-
-    return fit_and_score(cleanse.kept_lines(read_feed(spark, folder)))
+    return model.clearance_model(cleanse.kept_lines(read_feed(spark, folder)))
 
 
 # Single operators of the load, each applied over the whole feed
@@ -433,8 +433,6 @@ def clearance_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _feed_as_delivered(spark: SparkSession, folder: str) -> DataFrame:
     """The feed under its CSV header names (names with spaces), as a delivered file reads."""
-    from blotter.schema import FEED_COLUMNS
-
     return read_feed(spark, folder).select(*[F.col(n).alias(h) for n, h, _ in FEED_COLUMNS], "extract_no")
 
 
@@ -485,7 +483,6 @@ def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def _slots(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_feed(spark, folder)
-    from blotter.schema import OFFENCE_SLOTS
 
     return relational.unpivot_slots(feed, ["dr_no", "extract_no"], OFFENCE_SLOTS, "crime_id_fk").where(
         F.col("crime_id_fk").isNotNull()
@@ -514,10 +511,8 @@ def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its normalized address and that address's rank key over all lines."""
-    from blotter.operators.keys import rank_surrogate_key as rank
-
     lines = read_feed(spark, folder).select("dr_no", "extract_no", cleanse.cleanse_columns()["location_name"].alias("location_name"))
-    return rank(lines, "location_name", "location_id_pk")
+    return keys.rank_surrogate_key(lines, "location_name", "location_id_pk")
 
 
 def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -527,35 +522,26 @@ def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def substring_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The day part (first ten characters) of both date texts."""
-    from blotter.functions.columns import substring_slice as slice_
-
     feed = read_feed(spark, folder)
-    return feed.select("date_rptd", slice_("date_rptd", 0, 10).alias("rptd_day"), "date_occ", slice_("date_occ", 1, 10).alias("occ_day"))
+    return feed.select("date_rptd", columns.substring_slice("date_rptd", 0, 10).alias("rptd_day"), "date_occ", columns.substring_slice("date_occ", 1, 10).alias("occ_day"))
 
 
 def concat_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrence day and time joined as text; null when either part is null."""
-    from blotter.functions.columns import concat_parts as join_
-
     feed = read_feed(spark, folder)
-    return feed.select("date_occ", "time_occ", join_(F.substring("date_occ", 1, 10), F.lit(" "), F.col("time_occ").cast("string")).alias("occurred_text"))
+    return feed.select("date_occ", "time_occ", columns.concat_parts(F.substring("date_occ", 1, 10), F.lit(" "), F.col("time_occ").cast("string")).alias("occurred_text"))
 
 
 def collapse_whitespace(spark: SparkSession, folder: str) -> DataFrame:
-    from blotter.functions.columns import collapse_whitespace as collapse
-
     raw = read_feed(spark, folder).select("location").where(F.col("location").isNotNull()).distinct()
-    return raw.select("location", collapse("location").alias("collapsed"))
+    return raw.select("location", columns.collapse_whitespace("location").alias("collapsed"))
 
 
 def abbreviate(spark: SparkSession, folder: str) -> DataFrame:
     """Collapsed addresses with PLACE shortened everywhere, and only as a whole word."""
-    from blotter.functions.columns import abbreviate as abbr
-    from blotter.functions.columns import collapse_whitespace as collapse
-
     raw = read_feed(spark, folder).select("location").where(F.col("location").isNotNull()).distinct()
-    c = collapse("location")
-    return raw.select("location", abbr(c).alias("abbreviated"), abbr(c, whole_words=True).alias("abbreviated_words"))
+    c = columns.collapse_whitespace("location")
+    return raw.select("location", columns.abbreviate(c).alias("abbreviated"), columns.abbreviate(c, whole_words=True).alias("abbreviated_words"))
 
 
 def parse_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -580,10 +566,7 @@ def cast_to_string(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_array(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's four offence slots as one array, nulls kept."""
-    from blotter.functions.columns import pack_array as pack
-    from blotter.schema import OFFENCE_SLOTS
-
-    return read_feed(spark, folder).select("dr_no", "extract_no", pack(*OFFENCE_SLOTS).alias("offence_slots"))
+    return read_feed(spark, folder).select("dr_no", "extract_no", columns.pack_array(*OFFENCE_SLOTS).alias("offence_slots"))
 
 
 def explode_array(spark: SparkSession, folder: str) -> DataFrame:
@@ -593,9 +576,6 @@ def explode_array(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The generic code-pair extraction on reporting districts: (district, area) pairs."""
-    from blotter.schema import CodeTable
-    from pyspark.sql import types as T
-
     district = CodeTable("district", "district_id_pk", "area_id_fk", "rpt_dist_no", "area", T.IntegerType())
     return normalize.code_pairs(read_feed(spark, folder), district)
 
@@ -608,8 +588,6 @@ def fact_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_all(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of all eight tables after merging the newer extracts into the snapshot."""
-    from functools import reduce
-
     merged = load.merge_all(read_snapshot(spark, folder), read_feed(spark, folder), SNAPSHOT_LAST_EXTRACT)
     counts = [merged[n].select(F.lit(n).alias("table_name"), F.lit(1).alias("_one")) for n in TABLE_ORDER]
     return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
