@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime broadcast of small
 # sides, partition coalescing, skew-join splitting), zone-free timestamps and UTC.
@@ -66,3 +66,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint root, for one run's output."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/blotter/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows written to the shared scratch folder and read back, so that a lost executor costs no recomputation."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
