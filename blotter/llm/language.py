@@ -110,6 +110,15 @@ def train(docs: DataFrame) -> LanguageModel | None:
     return LanguageModel(texts, languages) if texts else None
 
 
+def named(model: LanguageModel | None, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text; without a letter or a model, ``und`` and 0."""
+    letters = [model is not None and any(map(str.isalpha, t or "")) for t in texts.to_pylist()]
+    if not any(letters):
+        return [UNDETERMINED] * len(letters), np.zeros(len(letters))
+    best, scores = model.predict(*text_bounds(texts))
+    return [model.languages[k] if letter else UNDETERMINED for k, letter in zip(best, letters)], np.where(letters, scores, 0.0)
+
+
 def predict_language(docs: DataFrame) -> DataFrame:
     """The likeliest learned language of each whole text, or ``und`` with score 0 if it has no letter.
 
@@ -121,12 +130,22 @@ def predict_language(docs: DataFrame) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
-            letters = [model is not None and any(map(str.isalpha, t or "")) for t in part.column("text").to_pylist()]
-            names, scores = [UNDETERMINED] * len(letters), np.zeros(len(letters))
-            if any(letters):
-                best, scores = model.predict(*text_bounds(part.column("text")))
-                names = [model.languages[k] if letter else UNDETERMINED for k, letter in zip(best, letters)]
-            columns = [part.column("doc_id"), part.column("held_out"), pa.array(names, pa.string()), pa.array(np.where(letters, scores, 0.0), pa.float64())]
+            names, scores = named(model, part.column("text"))
+            columns = [part.column("doc_id"), part.column("held_out"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "lang_pred", "score"])
 
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(predict, PREDICTED)
+
+
+def drop_undetermined(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for which the model names a language: those with a letter."""
+    ship_package(docs.sparkSession)
+    model = train(docs)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in blocks(batches):
+            names, _ = named(model, part.column("text"))
+            yield part.filter(pa.array([name != UNDETERMINED for name in names]))
+
+    # Without any labelled document there is nothing to judge by.
+    return docs if model is None else docs.mapInArrow(keep, docs.schema)

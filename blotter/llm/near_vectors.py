@@ -25,7 +25,7 @@ LEAST_COSINE = 0.98
 PARTS = 4
 # A direction is nearly as good for a vector if it loses at most so many times the distance that linked vectors can have,
 # over the root of the number of components.
-MARGIN = 4.5
+MARGIN = 6.0
 
 
 def codewords(size: int, count: int) -> list[np.ndarray]:

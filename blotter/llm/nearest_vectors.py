@@ -23,8 +23,8 @@ NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 NEAREST = 20
 TABLES = 4
 # Share of a table's axes that a query looks under. With 64 random components, where neighbours are hardest to tell
-# from the rest, this finds about 95 of 100.
-PROBED = 0.16
+# from the rest, this finds about 97 of 100.
+PROBED = 0.25
 
 # About so many vectors, and so many queries, of one axis are compared by one task at a time.
 _SLICE = 2048

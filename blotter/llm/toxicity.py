@@ -245,3 +245,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "score", "predicted"])
 
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(score, SCORED)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text isn't predicted to be toxic."""
+    ship_package(docs.sparkSession)
+    model = train(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in blocks(batches):
+            yield part.filter(pa.array(model.score([t or "" for t in part.column("text").to_pylist()]) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
