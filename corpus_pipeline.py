@@ -13,23 +13,14 @@ from blotter.llm import language, near_duplicates, packing, secrets, toxicity
 from blotter.session import stored
 
 
-def _without(docs: DataFrame, verdicts: DataFrame, rejected: str) -> DataFrame:
-    """The rows of ``docs`` whose document isn't rejected. Rows without doc_id stay.
-
-    Few documents are rejected, so their ids are what is looked up.
-    """
-    ids = verdicts.where(rejected).select("doc_id").distinct()
-    return docs.join(ids, "doc_id", "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that aren't predicted to be toxic."""
-    return _without(docs, toxicity.score_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet")), "predicted = 1")
+    return toxicity.drop_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that have a language at all; texts without any letter go."""
-    return _without(docs, language.predict_language(docs), f"lang_pred = '{language.UNDETERMINED}'")
+    return language.drop_undetermined(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
