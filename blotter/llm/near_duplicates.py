@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.workers import blocks, ship_package, text_bounds
@@ -27,7 +27,7 @@ LEAST_SHARED = 75
 # At that share, two signatures agree in no band once in 200,000 times.
 BANDS, ROWS = 32, 4
 
-# Buckets up to this size are compared at once.
+# So many members of a bucket are compared with all others at once to begin with.
 _SMALL_BUCKET = 8
 
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -143,37 +143,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(enough).select("a", "b")
 
 
+def _sizes_allow(x: str, y: str) -> Column:
+    """Whether sets of these sizes can have enough in common."""
+    return 100 * F.least(x, y) >= LEAST_SHARED * F.greatest(x, y)
+
+
 def _linked(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
     """``node`` and ``component`` of every class that is linked to another; None if no two classes meet."""
     rows = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    waiting = stored(rows.join(shared, "bucket").withColumn("component", F.col("node")), "buckets")
-    if waiting.isEmpty():
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(rows.join(shared, "bucket"), "buckets")
+    if met.isEmpty():
         return None
-    needed = classes.select("node", "row_key").join(waiting.select("node").distinct(), "node")
+    nodes = met.groupBy("node").agg(F.sum("n").alias("met"), F.max(F.struct("n", "bucket"))["bucket"].alias("bucket"), F.first("n_shingles").alias("n_shingles"))
+    nodes = stored(nodes, "nodes")
+    needed = classes.select("node", "row_key").join(nodes.select("node"), "node")
     texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(needed, "row_key").select("node", "text")
     sets = stored(texts.mapInArrow(_sets, "node long, shingles array<long>"), "shingles")
-    links, components, at_once = None, None, 1
+
+    # The member of a bucket that meets most others anywhere is the likeliest to be near all of them. So each class is
+    # compared with that one of its largest bucket first.
+    waiting = stored(met.select("bucket", "node", "n_shingles").join(nodes.select("node", "met"), "node"), "buckets")
+    centers = waiting.groupBy("bucket").agg(F.max(F.struct("met", "node", "n_shingles")).alias("center"))
+    first = nodes.join(centers, "bucket").where((F.col("node") != F.col("center.node")) & _sizes_allow("n_shingles", "center.n_shingles"))
+    links = stored(_confirmed(first.select(F.least("node", "center.node").alias("a"), F.greatest("node", "center.node").alias("b")).distinct(), sets), "links")
+    at_once = _SMALL_BUCKET
     while True:
-        parts = waiting.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        buckets = parts.groupBy("bucket").agg(
-            F.sum("n").alias("total"), F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("largest"), F.min(F.struct("n", "node"))["node"].alias("first")
-        )
-        # In each bucket some members outside its largest part are compared with all of the other parts, then leave.
-        some = (F.col("total") <= _SMALL_BUCKET) | (F.col("node") == F.col("first")) | (F.pmod(F.xxhash64("node", "bucket"), F.col("total")) < at_once - 1)
-        members = waiting.join(buckets.where("parts > 1"), "bucket").withColumn("leaves", (F.col("component") != F.col("largest")) & some)
-        members = stored(members.select("bucket", "node", "component", "n_shingles", "leaves"), "buckets")
+        components = stored(connected_components(links), "components")
+        waiting = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        parts = waiting.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max(F.struct("met", "node")).alias("center"))
+        largest = F.max(F.struct("n", "component"))
+        buckets = parts.groupBy("bucket").agg(F.sum("n").alias("total"), F.count("*").alias("parts"), largest["component"].alias("largest"), largest["n"].alias("together"), F.max("center")["node"].alias("center"))
+        # What is left are buckets in several parts. Members outside the largest part are compared with all other parts and
+        # leave, all at once if they are few, else some of them together with the center.
+        few = F.col("total") - F.col("together") <= at_once
+        some = few | (F.pmod(F.xxhash64("node"), F.col("total")) < at_once)
+        leaves = (F.col("component") != F.col("largest")) & some | ~few & (F.col("node") == F.col("center"))
+        members = waiting.join(buckets.where("parts > 1"), "bucket").withColumn("leaves", leaves)
+        members = stored(members.select("bucket", "node", "component", "n_shingles", "met", "leaves"), "buckets")
         if members.isEmpty():
             return components
         a, b = members.where("leaves").alias("a"), members.alias("b")
-        sizes = 100 * F.least("a.n_shingles", "b.n_shingles") >= LEAST_SHARED * F.greatest("a.n_shingles", "b.n_shingles")
         apart = (F.col("a.component") != F.col("b.component")) & (~F.col("b.leaves") | (F.col("a.node") < F.col("b.node")))
-        pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart & sizes).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-        found = stored(_confirmed(pairs, sets), "links")
-        links = found if links is None else links.union(found)
-        components = stored(connected_components(links), "components")
-        left = members.where(~F.col("leaves")).select("bucket", "node", "n_shingles")
-        waiting = left.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart & _sizes_allow("a.n_shingles", "b.n_shingles"))
+        pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+        links = links.union(stored(_confirmed(pairs, sets), "links"))
+        waiting = members.where(~F.col("leaves")).select("bucket", "node", "n_shingles", "met")
         at_once *= 8
 
 
