@@ -4,8 +4,9 @@ Documents with the same set of shingles are one class from the start. A signatur
 smallest value that any shingle has for it, where a shingle's values for all places follow from one random
 permutation: the first value lies below 1, the second between 1 and 2, and so on. Once every place is filled,
 later values can't matter and are never made. Classes that agree in a band of their signatures meet in a
-bucket. There they are compared by whole sets, a few against all others at a time, until everything left in a
-bucket is known to hang together; so a bucket of thousands of copies takes about one comparison for each.
+bucket and are compared by whole sets with the member of their largest bucket that meets most others, which is
+one comparison for each of thousands of copies. Classes that met but still aren't connected are dealt anew by
+their rarest shingles and compared, until everything left in a bucket is known to hang together.
 """
 
 from __future__ import annotations
@@ -148,6 +149,21 @@ def _sizes_allow(x: str, y: str) -> Column:
     return 100 * F.least(x, y) >= LEAST_SHARED * F.greatest(x, y)
 
 
+def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """New buckets for classes that met without being linked: one for each of their rarest shingles that others have too.
+
+    Two sets with enough in common also share one of the rarest shingles of each, if as many are looked at as
+    can be missing from the other, and one more. Texts that only share a common passage no longer meet.
+    """
+    each = sets.join(nodes.select("node"), "node").select("node", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = each.join(common, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    looked_at = F.col("n_shingles") - F.ceil(F.col("n_shingles") * LEAST_SHARED / 100) + 1
+    alone = F.col("n_shingles") - F.size("shared")
+    rarest = F.slice("shared", F.lit(1), F.greatest(looked_at - alone, F.lit(0)).cast("int"))
+    return shared.join(nodes, "node").select("node", "n_shingles", "met", F.explode(rarest["shingle"]).alias("bucket"))
+
+
 def _linked(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
     """``node`` and ``component`` of every class that is linked to another; None if no two classes meet."""
     rows = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
@@ -167,9 +183,13 @@ def _linked(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
     centers = waiting.groupBy("bucket").agg(F.max(F.struct("met", "node", "n_shingles")).alias("center"))
     first = nodes.join(centers, "bucket").where((F.col("node") != F.col("center.node")) & _sizes_allow("n_shingles", "center.n_shingles"))
     links = stored(_confirmed(first.select(F.least("node", "center.node").alias("a"), F.greatest("node", "center.node").alias("b")).distinct(), sets), "links")
+    components = stored(connected_components(links), "components")
+    open_parts = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_buckets = open_parts.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    left = open_parts.join(open_buckets, "bucket").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("met").alias("met"))
+    waiting = stored(_rare_shingles(left, sets), "buckets")
     at_once = _SMALL_BUCKET
     while True:
-        components = stored(connected_components(links), "components")
         waiting = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         parts = waiting.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max(F.struct("met", "node")).alias("center"))
         largest = F.max(F.struct("n", "component"))
@@ -188,6 +208,7 @@ def _linked(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
         pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart & _sizes_allow("a.n_shingles", "b.n_shingles"))
         pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
         links = links.union(stored(_confirmed(pairs, sets), "links"))
+        components = stored(connected_components(links), "components")
         waiting = members.where(~F.col("leaves")).select("bucket", "node", "n_shingles", "met")
         at_once *= 8
 
