@@ -75,6 +75,16 @@ def parse_day(c: ColumnOrName) -> Column:
     return F.when(head.rlike(DATE_PATTERN), F.try_to_date(head, DATE_FORMAT))
 
 
+def full_timestamp(c: ColumnOrName) -> Column:
+    """Day and 12-hour time of ``MM/dd/yyyy hh:mm:ss a`` text, as they stand; anything else gives null."""
+    text = _col(c)
+    afternoon = F.when(F.upper(F.substring(text, 21, 2)) == "PM", 12).otherwise(0)
+    hour = F.substring(text, 12, 2).try_cast("int") % 12 + afternoon
+    minute, second = F.substring(text, 15, 2).try_cast("int"), F.substring(text, 18, 2).try_cast("int")
+    time = F.make_dt_interval(F.lit(0), hour, minute, second)
+    return F.when(text.rlike(r"^.{10} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (?i:[AP]M)$"), parse_day(c).cast("timestamp_ntz") + time)
+
+
 def military_hour_minute(c: ColumnOrName) -> tuple[Column, Column]:
     """Hour and minute of an ``HHmm`` integer; null, out-of-range and negative values give 00:00."""
     t = _col(c).cast("long")

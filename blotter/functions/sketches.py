@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_LG_K = 14
-_SKETCHABLE = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+_SKETCHABLE = (T.IntegerType, T.LongType, T.BinaryType)
 
 
 def sketch_input(c: str, dtype: T.DataType) -> Column:
-    """The value as a sketchable type: integers, strings and bytes as they are, others as text."""
-    return F.col(c) if isinstance(dtype, _SKETCHABLE) else F.col(c).cast("string")
+    """The value as a sketchable type: integers and bytes as they are, others as text after a constant character.
+
+    Sketches leave empty strings out; the character before each text lets them count.
+    """
+    return F.col(c) if isinstance(dtype, _SKETCHABLE) else F.concat(F.lit("="), F.col(c).cast("string"))
 
 
 def distinct_estimate(c: str, dtype: T.DataType, lg_k: int = DEFAULT_LG_K) -> Column:

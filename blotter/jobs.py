@@ -550,12 +550,8 @@ def parse_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """The full reported-date text parsed as a 12-hour ``MM/dd/yyyy hh:mm:ss a`` timestamp."""
-    feed = read_feed(spark, folder)
-    return feed.select(
-        "date_rptd",
-        F.try_to_timestamp(F.col("date_rptd"), F.lit("MM/dd/yyyy hh:mm:ss a")).cast("timestamp_ntz").alias("reported_at"),
-    )
+    """The full reported-date text parsed as a 12-hour ``MM/dd/yyyy hh:mm:ss a`` timestamp, without any time zone."""
+    return read_feed(spark, folder).select("date_rptd", columns.full_timestamp("date_rptd").alias("reported_at"))
 
 
 def cast_to_string(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators import components
 from blotter.functions.columns import normalize_address
 
 # Largest edit distance of a near-duplicate pair.
@@ -103,36 +104,13 @@ def near_duplicate_addresses(feed: DataFrame, max_edits: int = MAX_EDITS) -> Dat
     return scored.where(F.col("distance") >= 1).select("name_a", "name_b", F.col("distance").cast("int"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component; returns (node, label).
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected). Each
-    round gives every node the smallest label among itself and its neighbours; rounds
-    repeat until no label changes. Each round's labels are checkpointed, so lineage
-    stays one round long and a lost executor recomputes one round at most.
-    Returns (node, label).
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        offered = both.join(labels, both["src"] == labels["node"]).groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offered")
-        )
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.when(F.col("offered").isNotNull() & (F.col("offered") < F.col("label")), F.col("offered"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-            (F.col("offered").isNotNull() & (F.col("offered") < F.col("label"))).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    found = components.connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return nodes.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def address_match_groups(pairs: DataFrame, feed: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def holdout_flag(key: str, percent: int = 20) -> F.Column:
 
 
 def train_clearance_model(histories: DataFrame) -> ClearanceModel:
-    usable = histories.where(~F.col("first_arrest")).withColumn("_holdout", holdout_flag("report_id_pk")).persist()
+    """Fit and evaluate on settled reports only: how an open one ends is not known yet."""
+    usable = histories.where(~F.col("first_arrest") & ~F.col("open_now")).withColumn("_holdout", holdout_flag("report_id_pk")).persist()
     try:
         train = usable.where(~F.col("_holdout"))
         test = usable.where(F.col("_holdout"))

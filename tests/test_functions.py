@@ -7,12 +7,30 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import (
+    full_timestamp,
     military_hour_minute,
     normalize_address,
     occurrence_timestamp,
     parse_day,
     text_length,
 )
+from blotter.functions.sketches import distinct_estimate
+
+
+def test_full_timestamp_ignores_the_time_zone(spark):
+    texts = ["03/08/2020 02:30:00 AM", "03/08/2020 12:05:09 PM", "03/08/2020 12:00:00 AM", "02/30/2021 01:00:00 AM", "N/A", None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(full_timestamp("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2020-03-08 02:30:00", "2020-03-08 12:05:09", "2020-03-08 00:00:00", None, None, None]
+
+
+def test_empty_strings_count_as_a_value(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "t string")
+    assert df.agg(distinct_estimate("t", df.schema["t"].dataType)).first()[0] == 3.0
 
 
 def test_military_time(spark):

@@ -28,7 +28,7 @@ def test_model_learns_a_planted_signal(spark):
     histories = spark.createDataFrame(rows, schema)
     model = train_clearance_model(histories)
     assert model.holdout_auc > 0.85
-    assert model.train_rows + model.holdout_rows == 3000
+    assert model.train_rows + model.holdout_rows == 2250  # open reports are in neither
     scored = score_open_reports(model, histories)
     assert scored.count() == 750
     assert scored.where("arrest_probability < 0 or arrest_probability > 1").count() == 0
