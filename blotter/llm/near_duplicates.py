@@ -4,9 +4,9 @@ Documents with the same set of shingles are one class from the start. A signatur
 smallest value that any shingle has for it, where a shingle's values for all places follow from one random
 permutation: the first value lies below 1, the second between 1 and 2, and so on. Once every place is filled,
 later values can't matter and are never made. Classes that agree in a band of their signatures meet in a
-bucket and are compared by whole sets with the member of their largest bucket that meets most others, which is
-one comparison for each of thousands of copies. Classes that met but still aren't connected are dealt anew by
-their rarest shingles and compared, until everything left in a bucket is known to hang together.
+bucket and are compared by whole sets with its center, the member that meets most others. Two members near the
+center hang together. Any other two can only be near if they differ from the center in the same way, so only
+those that share such differences are compared with each other.
 """
 
 from __future__ import annotations
@@ -28,9 +28,6 @@ LEAST_SHARED = 75
 # At that share, two signatures agree in no band once in 200,000 times.
 BANDS, ROWS = 32, 4
 
-# So many members of a bucket are compared with all others at once to begin with.
-_SMALL_BUCKET = 8
-
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _SMALL_LETTER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -135,82 +132,71 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("node"), lists], ["node", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets have enough in common."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    enough = 100 * shared >= LEAST_SHARED * (F.size("x") + F.size("y") - shared)
-    return pairs.join(right, "b").join(left, "a").where(enough).select("a", "b")
+def _near(apart: str, x: str, y: str) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` have enough in common, if ``apart`` elements are in one of them only."""
+    return (100 + LEAST_SHARED) * F.col(apart) <= (100 - LEAST_SHARED) * (F.col(x) + F.col(y))
 
 
-def _sizes_allow(x: str, y: str) -> Column:
-    """Whether sets of these sizes can have enough in common."""
-    return 100 * F.least(x, y) >= LEAST_SHARED * F.greatest(x, y)
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of classes ``a`` and ``b`` with the sizes of their sets, what only one of them has, and whether they are near."""
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    both = pairs.join(right, "b").join(left, "a")
+    difference = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
+    sized = both.select("a", "b", F.size("x").alias("a_size"), F.size("y").alias("b_size"), difference.alias("difference"))
+    sized = sized.withColumn("apart", F.size("difference"))
+    return sized.withColumn("near", _near("apart", "a_size", "b_size"))
 
 
-def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """New buckets for classes that met without being linked: one for each of their rarest shingles that others have too.
+def _candidates(spokes: DataFrame) -> DataFrame:
+    """Pairs of classes with a common center that may be near each other though one of them isn't near the center.
 
-    Two sets with enough in common also share one of the rarest shingles of each, if as many are looked at as
-    can be missing from the other, and one more. Texts that only share a common passage no longer meet.
+    Two sets differ by what their differences from the center don't share. If one is far from the center, the two
+    differences must therefore have elements in common to be near, and the rarest of these has to come so early
+    in both, from rare to frequent, that enough others can follow. Changes that a text shares with no other fill those
+    places, so that thousands of variants of one text, or texts around one passage, give few pairs.
     """
-    each = sets.join(nodes.select("node"), "node").select("node", F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    shared = each.join(common, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    looked_at = F.col("n_shingles") - F.ceil(F.col("n_shingles") * LEAST_SHARED / 100) + 1
-    alone = F.col("n_shingles") - F.size("shared")
-    rarest = F.slice("shared", F.lit(1), F.greatest(looked_at - alone, F.lit(0)).cast("int"))
-    return shared.join(nodes, "node").select("node", "n_shingles", "met", F.explode(rarest["shingle"]).alias("bucket"))
+    wider, slack = 100 + LEAST_SHARED, 100 - LEAST_SHARED
+    spokes = spokes.join(spokes.where("not near").select("b").distinct(), "b", "left_semi")
+    each = spokes.select("a", "b", F.explode("difference").alias("shingle"))
+    common = each.groupBy("b", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = each.join(common, ["b", "shingle"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    placed = spokes.drop("difference").join(shared, ["a", "b"]).select("a", "b", "a_size", "b_size", "apart", "near", F.size("shared").alias("others"), F.posexplode("shared").alias("at", "found"))
+    # What no other class of the center has comes first.
+    placed = placed.withColumn("place", F.col("apart") - F.col("others") + F.col("at"))
+    near_limit = 2 * wider * F.col("place") <= wider * F.col("apart") + slack * (F.col("a_size") - F.col("b_size"))
+    far_limit = LEAST_SHARED * F.col("place") <= slack * F.col("a_size")
+    placed = placed.where(F.when(F.col("near"), near_limit).otherwise(far_limit))
+    placed = stored(placed.select("b", F.col("found.shingle").alias("shingle"), "a", "a_size", "apart", "near", "place"), "differences")
+    # The one that is closer to the center has to show a common element twice as early.
+    closer = placed.where(2 * LEAST_SHARED * F.col("place") <= slack * F.col("a_size")).alias("x")
+    other = placed.alias("y")
+    needed = wider * (F.col("x.apart") + F.col("y.apart")) - slack * (F.col("x.a_size") + F.col("y.a_size"))
+    early = (needed <= 2 * wider * (F.col("x.apart") - F.col("x.place"))) & (needed <= 2 * wider * (F.col("y.apart") - F.col("y.place")))
+    once = F.struct("x.apart", "x.a") < F.struct("y.apart", "y.a")
+    same = (F.col("x.b") == F.col("y.b")) & (F.col("x.shingle") == F.col("y.shingle"))
+    pairs = closer.join(other, same & once & early & ~(F.col("x.near") & F.col("y.near")))
+    return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
 def _linked(docs: DataFrame, classes: DataFrame) -> DataFrame | None:
     """``node`` and ``component`` of every class that is linked to another; None if no two classes meet."""
-    rows = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    rows = classes.select("node", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(rows.join(shared, "bucket"), "buckets")
     if met.isEmpty():
         return None
-    nodes = met.groupBy("node").agg(F.sum("n").alias("met"), F.max(F.struct("n", "bucket"))["bucket"].alias("bucket"), F.first("n_shingles").alias("n_shingles"))
-    nodes = stored(nodes, "nodes")
+    nodes = stored(met.groupBy("node").agg(F.sum("n").alias("met")), "nodes")
     needed = classes.select("node", "row_key").join(nodes.select("node"), "node")
-    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(needed, "row_key").select("node", "text")
+    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(needed, "row_key").dropDuplicates(["row_key"]).select("node", "text")
     sets = stored(texts.mapInArrow(_sets, "node long, shingles array<long>"), "shingles")
 
-    # The member of a bucket that meets most others anywhere is the likeliest to be near all of them. So each class is
-    # compared with that one of its largest bucket first.
-    waiting = stored(met.select("bucket", "node", "n_shingles").join(nodes.select("node", "met"), "node"), "buckets")
-    centers = waiting.groupBy("bucket").agg(F.max(F.struct("met", "node", "n_shingles")).alias("center"))
-    first = nodes.join(centers, "bucket").where((F.col("node") != F.col("center.node")) & _sizes_allow("n_shingles", "center.n_shingles"))
-    links = stored(_confirmed(first.select(F.least("node", "center.node").alias("a"), F.greatest("node", "center.node").alias("b")).distinct(), sets), "links")
-    components = stored(connected_components(links), "components")
-    open_parts = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_buckets = open_parts.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    left = open_parts.join(open_buckets, "bucket").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("met").alias("met"))
-    waiting = stored(_rare_shingles(left, sets), "buckets")
-    at_once = _SMALL_BUCKET
-    while True:
-        waiting = waiting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        parts = waiting.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max(F.struct("met", "node")).alias("center"))
-        largest = F.max(F.struct("n", "component"))
-        buckets = parts.groupBy("bucket").agg(F.sum("n").alias("total"), F.count("*").alias("parts"), largest["component"].alias("largest"), largest["n"].alias("together"), F.max("center")["node"].alias("center"))
-        # What is left are buckets in several parts. Members outside the largest part are compared with all other parts and
-        # leave, all at once if they are few, else some of them together with the center.
-        few = F.col("total") - F.col("together") <= at_once
-        some = few | (F.pmod(F.xxhash64("node"), F.col("total")) < at_once)
-        leaves = (F.col("component") != F.col("largest")) & some | ~few & (F.col("node") == F.col("center"))
-        members = waiting.join(buckets.where("parts > 1"), "bucket").withColumn("leaves", leaves)
-        members = stored(members.select("bucket", "node", "component", "n_shingles", "met", "leaves"), "buckets")
-        if members.isEmpty():
-            return components
-        a, b = members.where("leaves").alias("a"), members.alias("b")
-        apart = (F.col("a.component") != F.col("b.component")) & (~F.col("b.leaves") | (F.col("a.node") < F.col("b.node")))
-        pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart & _sizes_allow("a.n_shingles", "b.n_shingles"))
-        pairs = pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        links = links.union(stored(_confirmed(pairs, sets), "links"))
-        components = stored(connected_components(links), "components")
-        waiting = members.where(~F.col("leaves")).select("bucket", "node", "n_shingles", "met")
-        at_once *= 8
+    # The member of a bucket that meets most others anywhere is the likeliest to be near all of them.
+    centers = met.join(nodes, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("center"))
+    spokes = met.join(centers, "bucket").where("node != center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct()
+    spokes = stored(_compared(spokes, sets), "spokes")
+    others = _compared(_candidates(spokes), sets)
+    return connected_components(spokes.where("near").select("a", "b").union(others.where("near").select("a", "b")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -87,6 +87,32 @@ def test_counts_after_edits_are_those_of_the_new_text():
             assert tree.tokens == len(pairs.encode(text))
 
 
+def test_variants_of_one_text_group_as_in_brute_force(spark):
+    """Variants of one text, and texts around one passage, on both sides of the limit."""
+    r = random.Random(7)
+    base, passage = [f"w{r.randrange(9999)}" for _ in range(90)], [f"p{i}" for i in range(60)]
+    texts = {}
+    for i in range(240):
+        words = list(base)
+        for _ in range(r.randrange(1, 9)):
+            at = r.randrange(len(words))
+            words[at : at + r.randrange(2)] = [f"e{r.randrange(60)}"] * r.randrange(2)
+        texts[i] = words
+    for i in range(240, 300):
+        texts[i] = [f"q{r.randrange(9999)}" for _ in range(r.randrange(4, 25))] + passage
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in texts.items()}
+    group = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {i: new if g == old else g for i, g in group.items()}
+    assert 20 < len(set(group.values())) < 280
+    rows = [(i, " ".join(w)) for i, w in texts.items()]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows + rows[:20], "doc_id long, text string")).collect()
+    assert {f["doc_id"]: f["component_id"] for f in found} == group and len(found) == 320
+
+
 def test_near_duplicates_share_a_group(docs):
     found = {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs).collect()}
     assert {(50, 50, True), (51, 50, False), (52, 50, False), (53, 50, False), (60, 60, True), (61, 61, True), (62, 62, True), (20, 20, True)} <= found
