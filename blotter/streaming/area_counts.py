@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import parse_day
 from blotter.sources.warehouse import run_jobs
-from blotter.streaming.extracts import extract_stream, run_available
+from blotter.streaming.extracts import read_state, run_available
 
 # Days a line may lag the newest reported day of earlier extracts and still count.
 WATERMARK_DELAY_DAYS = 35
@@ -35,10 +34,7 @@ class AreaDayCounts:
         self._newest: dict[int, object] | None = None
 
     def _counts(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.state}/counts")
-        except AnalysisException:
-            return None
+        return read_state(self.spark, f"{self.state}/counts")
 
     def newest_days(self) -> dict[int, object]:
         """Newest accepted day per applied extract; read from the counts once per run."""
@@ -85,5 +81,5 @@ class AreaDayCounts:
 def streaming_area_counts(spark: SparkSession, extracts_root: str, state: str) -> DataFrame:
     """Run the stream over every extract available under ``extracts_root``; return the counts."""
     counts = AreaDayCounts(spark, state)
-    run_available(extract_stream(spark, extracts_root), counts.apply, f"{state.rstrip('/')}/_checkpoint")
+    run_available(spark, extracts_root, counts.apply, state)
     return counts.result()

@@ -10,14 +10,13 @@ folder, and the bridge is the union of all folders.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.cleanse import kept_lines
 from blotter.operators.normalize import bridge_crime_report
 from blotter.operators.survivors import latest_line_per_report
-from blotter.streaming.extracts import extract_stream, run_available
+from blotter.streaming.extracts import read_state, run_available
 
 
 class StreamedBridge:
@@ -26,10 +25,7 @@ class StreamedBridge:
         self.state = state.rstrip("/")
 
     def pairs(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.state}/pairs")
-        except AnalysisException:
-            return None
+        return read_state(self.spark, f"{self.state}/pairs")
 
     def apply(self, lines: DataFrame, extract_no: int) -> None:
         kept = kept_lines(lines)
@@ -50,5 +46,5 @@ class StreamedBridge:
 def streaming_bridge(spark: SparkSession, extracts_root: str, state: str) -> DataFrame:
     """Run the stream over every extract available under ``extracts_root``; return the bridge."""
     bridge = StreamedBridge(spark, state)
-    run_available(extract_stream(spark, extracts_root), bridge.apply, f"{state.rstrip('/')}/_checkpoint")
+    run_available(spark, extracts_root, bridge.apply, state)
     return bridge.result()

@@ -1,60 +1,92 @@
 """The feed as a stream of extracts.
 
-Extracts arrive as folders ``extract_no=N`` under one root, each written whole. The
-file source takes one file per micro-batch (``max_files_per_trigger``), oldest first,
-so a feed delivered as one file per extract gives one micro-batch per extract. The
-batch handlers below still split a batch by extract and apply extracts in order, so a
-batch holding several whole extracts is handled the same way.
+Extracts arrive as folders ``extract_no=N`` under one root, each in any number of files. The stream tells which
+extracts have new files; an extract is then applied whole, from its folder, after all extracts with smaller
+numbers. Which files were applied is recorded under ``<state>/_applied``, so that an extract is applied once
+however many files announce it. New files for an extract older than the newest applied one are an error: what
+follows it would have to be built again.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from blotter.schema import FEED_SCHEMA
 
+# What Spark reports for a folder that is missing or has no finished file.
+_NO_FILES = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
-def extract_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream of feed lines from ``root/extract_no=N/`` Parquet folders, with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
 
+def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files under ``path``; None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in _NO_FILES:
+            return None
+        raise
 
-def by_extract(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function applying ``handler(lines, extract_no)`` per extract, in order.
 
-    The batch is persisted while it is split; the list of extract numbers it holds is a
-    handful of values.
-    """
+def extract_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream of feed lines from ``root/extract_no=N/`` Parquet folders, one file at a time."""
+    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(root)
+
+
+def extract_files(feed: DataFrame) -> dict[int, set[str]]:
+    """Names of the files of each extract."""
+    files = defaultdict(set)
+    for path in feed.inputFiles():
+        found = re.search(r"extract_no=(\d+)/([^/]+)$", path)
+        if found:
+            files[int(found[1])].add(found[2])
+    return files
+
+
+class AppliedExtracts:
+    """Applies ``handler(lines, extract_no)`` to each extract under ``root`` once, in the order of their numbers."""
+
+    def __init__(self, spark: SparkSession, root: str, handler: Callable[[DataFrame, int], None], state: str):
+        self.spark, self.root, self.handler = spark, root, handler
+        self.marks = f"{state.rstrip('/')}/_applied"
+        self.applied = defaultdict(set)
+        marks = read_state(spark, self.marks)
+        for row in [] if marks is None else marks.select("extract_no", "file").collect():
+            self.applied[row["extract_no"]].add(row["file"])
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            extracts = sorted(r[0] for r in batch.select("extract_no").distinct().collect() if r[0] is not None)
-            for n in extracts:
-                handler(batch.where(F.col("extract_no") == n), n)
-        finally:
-            batch.unpersist()
+    def catch_up(self, extract_no: int) -> None:
+        """Apply ``extract_no`` and every earlier extract that isn't applied as it is now."""
+        feed = self.spark.read.schema(FEED_SCHEMA).parquet(self.root)
+        files = extract_files(feed)
+        for n in sorted(n for n in files if n <= extract_no and files[n] != self.applied.get(n)):
+            newest = max(self.applied, default=n)
+            if newest > n:
+                raise ValueError(f"extract {n} has new files, but extract {newest} is already applied")
+            self.handler(feed.where(F.col("extract_no") == n), n)
+            mark = self.spark.createDataFrame([(f,) for f in sorted(files[n])], "file string").coalesce(1)
+            mark.write.mode("overwrite").parquet(f"{self.marks}/extract_no={n}")
+            self.applied[n] = files[n]
 
-    return run
+    def run(self, batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max("extract_no")).first()[0]
+        if newest is not None:
+            self.catch_up(newest)
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process every extract available now, one micro-batch at a time, then stop.
+def run_available(spark: SparkSession, root: str, handler: Callable[[DataFrame, int], None], state: str) -> None:
+    """Apply every extract available under ``root`` now, then stop.
 
-    Progress (offsets and committed batches) is recorded under ``checkpoint``; a later
-    run with the same checkpoint resumes at the first extract not yet committed.
+    Progress is recorded under ``state``; a later run with the same state resumes at the first extract not yet applied.
     """
-    query: StreamingQuery = (
-        stream.writeStream.foreachBatch(by_extract(handler))
-        .option("checkpointLocation", checkpoint)
+    extracts = AppliedExtracts(spark, root, handler, state)
+    query = (
+        extract_stream(spark, root).writeStream.foreachBatch(extracts.run)
+        .option("checkpointLocation", f"{state.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )

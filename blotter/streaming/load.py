@@ -12,14 +12,13 @@ uninterrupted run. Earlier versions are kept and stay readable.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleanse import kept_lines, quarantined_lines
 from blotter.plans.load import merged_tables
 from blotter.schema import TABLE_ORDER, TABLE_SCHEMAS
 from blotter.sources.warehouse import read_tables, write_tables
-from blotter.streaming.extracts import extract_stream, run_available
+from blotter.streaming.extracts import read_state, run_available
 
 
 class StreamedWarehouse:
@@ -34,11 +33,8 @@ class StreamedWarehouse:
     def applied(self) -> list[int]:
         """Extracts applied so far; read from the durable marks once per run, then kept current."""
         if self._applied is None:
-            try:
-                marks = self.spark.read.parquet(f"{self.location}/_applied")
-                self._applied = sorted(r[0] for r in marks.select("extract_no").distinct().collect())
-            except AnalysisException:
-                self._applied = []
+            marks = read_state(self.spark, f"{self.location}/_applied")
+            self._applied = [] if marks is None else sorted(r[0] for r in marks.select("extract_no").distinct().collect())
         return self._applied
 
     def empty_tables(self) -> dict[str, DataFrame]:
@@ -59,9 +55,6 @@ class StreamedWarehouse:
         finally:
             survivors.unpersist()
             kept.unpersist()
-        self.spark.createDataFrame([(extract_no,)], "applied int").write.mode("overwrite").parquet(
-            f"{self.location}/_applied/extract_no={extract_no}"
-        )
         done = self.applied()
         if extract_no not in done:
             done.append(extract_no)
@@ -71,5 +64,5 @@ class StreamedWarehouse:
 def streaming_load(spark: SparkSession, extracts_root: str, warehouse: str) -> dict[str, DataFrame]:
     """Apply every extract available under ``extracts_root``; return the latest eight tables."""
     wh = StreamedWarehouse(spark, warehouse)
-    run_available(extract_stream(spark, extracts_root), wh.apply, f"{warehouse.rstrip('/')}/_checkpoint")
+    run_available(spark, extracts_root, wh.apply, warehouse)
     return wh.tables()

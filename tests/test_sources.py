@@ -83,3 +83,12 @@ def test_truncate_keeps_definitions(spark):
     rows = {r.table_name: r.rows_after for r in truncate_tables(spark, database).collect()}
     assert rows == {n: 0 for n in TABLE_ORDER}
     assert spark.table(f"`{database}`.`report`").schema == TABLE_SCHEMAS["report"]
+
+
+def test_balanced_write_of_many_partitions(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/out"
+    repartition_write(spark.range(0, 12_000, 1, 5000), path, 7)
+    written = spark.read.parquet(path)
+    sizes = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 7 and max(sizes) - min(sizes) <= 1
+    assert written.distinct().count() == 12_000

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import load
@@ -90,3 +91,26 @@ def test_streamed_load_restart_equals_uninterrupted_and_batch_merges(spark):
     bridge_dir = tempfile.mkdtemp(prefix="run-")
     bridge = streaming_bridge(spark, f"{whole}/in", bridge_dir)
     assert rows_of_spark(bridge) == rows_of_spark(full["crime_report"])
+
+
+def test_extracts_in_several_files_and_any_order_of_arrival(spark):
+    feed = _feed(spark)
+    one, many = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    _write_extracts(feed, f"{one}/in", [1, 2, 3])
+    for n in [2, 1, 3]:
+        lines = feed.where(F.col("extract_no") == n).drop("extract_no")
+        lines.repartition(3, "dr_no").write.parquet(f"{many}/in/extract_no={n}")
+    for run in (streaming_area_counts, streaming_bridge, lambda *args: streaming_load(*args)["report"]):
+        state = tempfile.mkdtemp(prefix="run-")
+        expected = rows_of_spark(run(spark, f"{one}/in", f"{state}/one"))
+        assert rows_of_spark(run(spark, f"{many}/in", f"{state}/many")) == expected
+
+
+def test_new_files_for_an_earlier_extract_are_refused(spark):
+    feed, root = _feed(spark), tempfile.mkdtemp(prefix="run-")
+    _write_extracts(feed, f"{root}/in", [2])
+    before = rows_of_spark(streaming_area_counts(spark, f"{root}/in", f"{root}/state"))
+    _write_extracts(feed, f"{root}/in", [1])
+    with pytest.raises(Exception, match="extract 1 has new files, but extract 2 is already applied"):
+        streaming_area_counts(spark, f"{root}/in", f"{root}/state")
+    assert rows_of_spark(AreaDayCounts(spark, f"{root}/state").result()) == before
