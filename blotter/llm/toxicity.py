@@ -36,6 +36,9 @@ _KNOWN_WORDS = 800_000
 # Single characters with a blank or mark between them, as in "w o r d".
 _SPACED = re.compile(r"(?<!\S)(?:\w[ .*_-]){3,}\w(?!\S)")
 _BETWEEN = str.maketrans("", "", " .*_-")
+# Scripts without blanks between words: Chinese and Japanese, then Thai, Lao, Burmese and Khmer.
+_DENSE = re.compile("[\u3005\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2,}")
+_JOINED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{4,}")
 # Digits and signs that stand for letters.
 _LETTERS = str.maketrans("013457@$", "oieastas")
 
@@ -47,16 +50,21 @@ class SubsequenceKernel:
         self.landmarks = landmarks
         self.starts = np.cumsum([0, *map(len, landmarks)])[:-1]
         size = sum(map(len, landmarks))
-        self.equal = np.zeros((256, size), np.float32)
-        decay = np.zeros((size, size), np.float32)
+        # Characters of the landmarks are numbered from 1 on; 0 stands for all others, which match nothing.
+        self.alphabet = np.array(sorted({ord(c) for word in landmarks for c in word}), np.uint32)
+        self.equal = np.zeros((len(self.alphabet) + 1, size), np.float32)
+        self.before, self.after = np.zeros_like(self.equal), np.zeros_like(self.equal)
         for start, word in zip(self.starts, landmarks):
-            self.equal[[ord(c) if ord(c) < 256 else 0 for c in word], range(start, start + len(word))] = 1
-            decay[start : start + len(word), start : start + len(word)] = _strict(len(word)).T
-        self.equal[0] = 0
-        self.before, self.after = self.equal @ decay, self.equal @ decay.T
+            own, decay = slice(start, start + len(word)), _strict(len(word))
+            self.equal[self._numbers(np.array([ord(c) for c in word], np.uint32)), range(start, start + len(word))] = 1
+            self.before[:, own], self.after[:, own] = self.equal[:, own] @ decay.T, self.equal[:, own] @ decay
         self.own = np.ones(len(landmarks))  # square root of each landmark's kernel with itself
         self.own = np.diag(self._raw(landmarks))
 
+    def _numbers(self, codes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.alphabet, codes).clip(max=len(self.alphabet) - 1)
+        return np.where(self.alphabet[at] == codes, at + 1, 0)
+
     def _raw(self, words: list[str]) -> np.ndarray:
         """Kernel with each landmark, relative to the square roots of both words' kernels with themselves."""
         result = np.zeros((len(words), len(self.landmarks)))
@@ -71,7 +79,7 @@ class SubsequenceKernel:
         return result / self.own
 
     def _same_length(self, codes: np.ndarray) -> np.ndarray:
-        known = np.where(codes < 256, codes, 0)
+        known = self._numbers(codes)
         lefts, left, right = [], np.float32(0), np.float32(0)
         for column in known.T:
             lefts.append(left)
@@ -126,9 +134,18 @@ def _varied(documents: list[set[str]]) -> list[set[str]]:
 
 
 def words_of(text: str) -> set[str]:
+    """Words between blanks, and words spelled with blanks inside.
+
+    Where a script has no blanks, every four letters in a row are a word too, or every two Chinese or Japanese
+    characters, each written twice: any three letters of such a word include both characters.
+    """
     text = text.lower().replace("\n", " ")
     plain = text.replace(", ", " ").replace(". ", " ")
-    return {*plain.split(), *(m[0].translate(_BETWEEN) for m in _SPACED.finditer(text))}
+    words = {*plain.split(), *(m[0].translate(_BETWEEN) for m in _SPACED.finditer(text))}
+    if not text.isascii():
+        words.update(a + a + b + b for run in _DENSE.findall(text) for a, b in zip(run, run[1:]))
+        words.update(run[i : i + 4] for run in _JOINED.findall(text) for i in range(len(run) - 3))
+    return words
 
 
 def _parts(word: str) -> list[str]:

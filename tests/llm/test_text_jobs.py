@@ -148,6 +148,26 @@ def test_toxic_words_are_found_with_characters_inserted(spark):
     assert (model.score(["a gromblat here", "a grom.blat here", "quiet river", ""]) >= 0.5).tolist() == [True, True, False, False]
 
 
+@pytest.mark.parametrize(
+    "words, between, bad",
+    [
+        ("река камень облако лампа окно сад бумага серебро тихий утро письмо мост", " ", "громблат"),
+        ("ποτάμι πέτρα σύννεφο λάμπα παράθυρο κήπος χαρτί ασήμι ήσυχο πρωί γράμμα γέφυρα", " ", "γρομπλάτ"),
+        ("نهر حجر سحابة مصباح نافذة حديقة ورقة فضة هادئ صباح رسالة جسر", " ", "غرومبلات"),
+        ("河流 石头 云彩 灯光 窗户 花园 纸张 白银 安静 早晨 书信 桥梁", "", "骉猋"),
+        ("แม่น้ำ ก้อนหิน ก้อนเมฆ โคมไฟ หน้าต่าง สวนดอกไม้ กระดาษ เงียบสงบ จดหมาย สะพาน", "", "กรอมบลัต"),
+    ],
+)
+def test_toxic_words_are_found_in_any_script(words, between, bad):
+    """The toxic words are invented."""
+    r = random.Random(6)
+    texts = [[r.choice(words.split()) for _ in range(30)] for _ in range(300)]
+    toxic = [toxicity.words_of(between.join([*t[:9], bad, *t[9:]])) for t in texts[::2]]
+    model = toxicity.ToxicityModel(toxic, [toxicity.words_of(between.join(t)) for t in texts[1::2]])
+    new = [r.choice(words.split()) for _ in range(12)]
+    assert (model.score([between.join([*new[:5], bad, *new[5:]]), between.join(new), "quiet river"]) >= 0.5).tolist() == [True, False, False]
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
