@@ -2,8 +2,11 @@
 
 A table turns all vectors by a pseudo-rotation (three rounds of random signs and a fast Hadamard transform) and
 files each under the signed axis it then lies nearest to. A query looks under the several axes that it lies
-nearest to itself. What it meets in any table is ranked by the exact inner product. Vectors of different length
-are first lifted onto a sphere by one more component, which leaves their inner products with queries as they are.
+nearest to itself. What it meets in any table is ranked by the exact inner product.
+
+The tables tell directions apart, not lengths. So the longest vectors, which can be near in any direction, are
+compared with every query. A shorter one that is still among the nearest beats most of them by its direction, and
+that is what the tables find. A query that meets too few vectors in the tables is compared with all of them.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.vectors import matrix, usable
@@ -26,6 +29,11 @@ TABLES = 4
 # from the rest, this finds about 97 of 100.
 PROBED = 0.25
 
+# At most so many of the longest vectors are compared with every query; a smaller table is compared whole.
+LONGEST = 4096
+# In place of an axis: what is compared with every query.
+_EVERY = -1
+
 # About so many vectors, and so many queries, of one axis are compared by one task at a time.
 _SLICE = 2048
 
@@ -74,12 +82,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST
     spark = vectors.sparkSession
     ship_package(spark)
     good = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
-    squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    facts = good.agg(F.mode(F.size("embedding")).alias("size"), F.max(squares).alias("most"), F.min(squares).alias("least")).first()
-    if facts["size"] is None:
+    size = good.agg(F.mode(F.size("embedding"))).first()[0]
+    if size is None:
         return spark.createDataFrame([], NEIGHBOURS)
-    size, most = facts["size"], facts["most"]
-    lifted = facts["least"] < 0.999 * most
     # Of equal vectors, no query can want more than the first few by id.
     same = Window.partitionBy("embedding").orderBy("vec_id")
     index = good.where(F.size("embedding") == size).distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1)
@@ -90,38 +95,61 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST
             for batch in batches:
                 if batch.num_rows:
                     x = matrix(batch.column("embedding"))
-                    if lifted:
-                        own = (x * x).sum(axis=1)
-                        x = np.column_stack([x, np.zeros(len(x)) if share else np.sqrt((most - own).clip(0))])
+                    # Steps of about 4 in 100 of the length.
+                    level = np.rint(8 * np.log2((x * x).sum(axis=1).clip(1e-300))).astype(np.int64)
                     axes = [nearest_axes(x, table, share) + table * 100_000 for table in range(TABLES)]
+                    batch = batch.append_column("level", pa.array(level))
                     yield batch.append_column("axes", pa.array(list(np.concatenate(axes, axis=1)), pa.list_(pa.int64())))
 
         return place
 
-    schema = "vec_id long, embedding array<float>, axes array<long>"
+    schema = "vec_id long, embedding array<float>, level long, axes array<long>"
     index = stored(index.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(placed(0.0), schema), "index")
     asked = stored(asked.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(placed(PROBED), schema), "queries")
 
+    longest, taken = float("inf"), 0
+    for level, n in sorted(index.groupBy("level").count().collect(), reverse=True):
+        taken += n
+        if taken > LONGEST:
+            break
+        longest = level
+    every = F.array(F.lit(_EVERY).cast("long"))
+
     def slices(table: DataFrame, name: str) -> DataFrame:
         """Number of parts for each axis; there are no more axes than twice the components of each table."""
         return table.select(F.explode("axes").alias("axis")).groupBy("axis").agg(F.ceil(F.count("*") / _SLICE).alias(name))
 
-    parts = F.broadcast(slices(index, "parts").join(slices(asked, "query_parts"), "axis"))
-
-    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
-        rows = table.select("vec_id", "embedding", F.explode("axes").alias("axis")).join(parts, "axis")
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).groupBy("axis", "parts", "query_parts")
-
     def compare(key: tuple, there: pa.Table, here: pa.Table) -> pa.Table:
         ids, x = there["vec_id"].to_numpy(), matrix(there["embedding"]) if there.num_rows else np.zeros((0, size))
         q = matrix(here["embedding"]) if here.num_rows else np.zeros((0, size))
         scores = q @ x.T
         best = [_best(scores, q, x, ids, own, row, count) for row, own in enumerate(here["vec_id"].to_pylist())]
         kind = pa.list_(pa.struct([("less", pa.float64()), ("vec_id", pa.int64())]))
-        return pa.table({"query_id": here["vec_id"], "best": pa.array(best, kind)})
-
-    met = dealt(index, "parts", "query_parts").cogroup(dealt(asked, "query_parts", "parts")).applyInArrow(compare, "query_id long, best array<struct<less:double,vec_id:long>>")
-    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))), 1, count)
-    ranked = met.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best"))
+        met = [key[0].as_py() != _EVERY] * len(best)
+        return pa.table({"query_id": here["vec_id"], "best": pa.array(best, kind), "met": pa.array(met, pa.bool_())})
+
+    def compared(index: DataFrame, asked: DataFrame) -> DataFrame:
+        """The best vectors for each query under each axis that both have; ``met`` if it is one of a table."""
+        parts = F.broadcast(slices(index, "parts").join(slices(asked, "query_parts"), "axis"))
+
+        def dealt(table: DataFrame, own: str, other: str):
+            rows = table.select("vec_id", "embedding", F.explode("axes").alias("axis")).join(parts, "axis")
+            rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
+            return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).groupBy("axis", "parts", "query_parts")
+
+        both = dealt(index, "parts", "query_parts").cogroup(dealt(asked, "query_parts", "parts"))
+        return both.applyInArrow(compare, "query_id long, best array<struct<less:double,vec_id:long>>, met boolean")
+
+    def merged(lists) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(lists)))
+
+    best = F.slice(F.array_sort(merged("best")), 1, count).alias("best")
+    first = compared(index.withColumn("axes", F.when(F.col("level") >= longest, every).otherwise(F.col("axes"))), asked.withColumn("axes", F.concat("axes", every)))
+    found = first.groupBy("query_id").agg(best, F.size(merged(F.when(F.col("met"), F.col("best")))).alias("n_met"))
+    if taken > LONGEST:
+        found = stored(found, "found")
+        enough = found.where(F.col("n_met") >= count).select(F.col("query_id").alias("vec_id"))
+        rest = compared(index.where(F.col("level") < longest).withColumn("axes", every), asked.join(enough, "vec_id", "left_anti").withColumn("axes", every))
+        found = found.select("query_id", "best").union(rest.select("query_id", "best")).groupBy("query_id").agg(best)
+    ranked = found.select("query_id", F.posexplode("best"))
     return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), F.col("col.vec_id").alias("vec_id"), (-F.col("col.less")).alias("score"))

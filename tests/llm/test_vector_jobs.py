@@ -34,6 +34,40 @@ def test_nearest_vectors_are_mostly_found(vectors):
     assert hits >= 0.9 * 150
 
 
+def recall(spark, x: np.ndarray, queries: np.ndarray) -> float:
+    """Share of the 20 nearest that are found; every query must get 20 rows, or all others in a smaller table."""
+    x, queries = x.astype(np.float32), queries.astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    asked = spark.createDataFrame([(-1 - i, v.tolist()) for i, v in enumerate(queries)], table.schema)
+    found = {}
+    for r in nearest_vectors(table, asked).collect():
+        found.setdefault(-1 - r["query_id"], set()).add(r["vec_id"])
+    count = min(20, len(x))
+    assert [len(found[i]) for i in range(len(queries))] == [count] * len(queries)
+    return np.mean([len(found[i] & set(np.argsort(-(x @ q))[:count])) / count for i, q in enumerate(queries)])
+
+
+@pytest.mark.parametrize("spread, longest", [(0.0, 1), (0.5, 1), (0.0, 100)])
+def test_neighbours_are_found_whatever_the_lengths(spark, spread, longest):
+    r = np.random.default_rng(8)
+    x = r.normal(size=(9000, 64))
+    x *= np.exp(spread * r.normal(size=(9000, 1))) / np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= longest
+    assert recall(spark, x, r.normal(size=(100, 64))) > 0.95
+
+
+def test_small_tables_are_compared_whole(spark):
+    r = np.random.default_rng(9)
+    assert recall(spark, r.normal(size=(15, 64)), r.normal(size=(30, 64))) == 1
+
+
+def test_queries_far_from_all_vectors_get_their_neighbours(spark):
+    r = np.random.default_rng(10)
+    x = r.normal(size=(6000, 16)) * 0.05 + np.eye(16)[0]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert recall(spark, x, -x[:20]) > 0.95
+
+
 def test_links_within_a_label(vectors):
     table, x = vectors
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
