@@ -138,14 +138,11 @@ def predict_language(docs: DataFrame) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, for which the model names a language: those with a letter."""
+    """The rows of ``docs``, with all their columns, whose text has a letter; only such a text can have a language."""
     ship_package(docs.sparkSession)
-    model = train(docs)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
-            names, _ = named(model, part.column("text"))
-            yield part.filter(pa.array([name != UNDETERMINED for name in names]))
+            yield part.filter(pa.array([any(map(str.isalpha, t or "")) for t in part.column("text").to_pylist()]))
 
-    # Without any labelled document there is nothing to judge by.
-    return docs if model is None else docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)

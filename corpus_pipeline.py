@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that have a language at all; texts without any letter go."""
+    """Documents with a letter; only texts without any go, whatever language the others are in."""
     return language.drop_undetermined(docs)
 
 

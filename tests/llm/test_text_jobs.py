@@ -141,6 +141,11 @@ def test_texts_without_letters_have_no_language(docs):
     assert [found[k] for k in (60, 61, 62, 63)] == ["und"] * 4 and found[20] == "en"
 
 
+def test_texts_without_letters_go_without_labels_too(spark):
+    table = spark.createDataFrame([(1, "12 34", None), (2, "река", None), (3, None, None), (4, "a", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in language.drop_undetermined(table).collect()) == [2, 4]
+
+
 def test_toxic_words_are_found_with_characters_inserted(spark):
     rows = [(i, prose(i, 30) + (" you gromblat" if i % 2 else ""), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
