@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import byte_pairs, language, licenses, near_duplicates, near_vectors, nearest_vectors, packing, secrets, toxicity
+from blotter.llm import (
+    byte_pairs,
+    divergence,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    nearest_vectors,
+    packing,
+    resampling,
+    secrets,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +68,18 @@ def byte_pair_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of one label that are nearly the same, in groups."""
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its weight, and its rank if it is drawn for looking like the texts of ``benchmark``."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix of all sources takes."""
+    return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and its telling terms."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
