@@ -7,6 +7,8 @@ folder of the session's shared checkpoint location and return what they wrote, r
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import columns
-from blotter.operators import addresses, analytics, audit, cleanse, clusters, history, keys, model, normalize, relational
+from blotter.operators import addresses, analytics, audit, cleanse, clusters, forecast, history, keys, model, near_repeats, normalize, relational, similar_cases
 from blotter.operators.constraints import (
     cascade_delete as cascade_delete_tables,
 )
@@ -35,11 +37,16 @@ from blotter.operators.merge import insert_missing, upsert
 from blotter.operators.survivors import latest_line_per_report as survivors_of
 from blotter.plans import load
 from blotter.schema import CODE_TABLES, FEED_COLUMNS, OFFENCE_SLOTS, TABLE_ORDER, CodeTable
-from blotter.session import scratch_path
+from blotter.session import scratch_path, stored
 from blotter.sources.feed import read_feed_parquet
 from blotter.sources import warehouse
 from blotter.sources.warehouse import StagingArea, read_tables, table_path, write_tables
 
+log = logging.getLogger(__name__)
+
+# The year that reports are forecast for, from all earlier ones.
+FORECAST_FROM = dt.date(2024, 1, 1)
+
 # Extracts 1..30 went into the earlier warehouse load; later ones are new.
 SNAPSHOT_LAST_EXTRACT = 30
 
@@ -328,6 +335,25 @@ def offence_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.offence_cooccurrence(loaded_bridge(read_feed(spark, folder)))
 
 
+def near_repeat_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports that follow an earlier one of the same offence nearby within four weeks."""
+    return near_repeats.near_repeats(loaded_reports(read_feed(spark, folder)))
+
+
+def similar_solved_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The three solved reports whose method codes are most like those of each open report."""
+    return similar_cases.similar_solved_cases(survivors_of(cleanse.kept_lines(read_feed(spark, folder))))
+
+
+def area_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's monthly reports of a year, forecast from earlier years; logs how far off that was, and repeating the last year."""
+    reports = stored(loaded_reports(read_feed(spark, folder)).select("area_id_fk", "date_reported"), "reported")
+    ahead = stored(forecast.monthly_forecast(reports, FORECAST_FROM), "forecast")
+    errors = forecast.forecast_errors(ahead, reports).first()
+    log.info("reports missed by the forecast: %s; by repeating the last year: %s", errors["forecast_error"], errors["repeating_error"])
+    return ahead
+
+
 # Feed audits
 
 

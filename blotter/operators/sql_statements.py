@@ -363,3 +363,23 @@ STATUS_TRANSITIONS = f"""WITH p AS (
   FROM {_VERSIONS} v WINDOW w AS (PARTITION BY report_id_pk ORDER BY extract_no))
 SELECT from_status, to_status, count(*) AS changes FROM p
 WHERE prev IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY ALL"""
+
+NEAR_REPEAT_REPORTS = f"""WITH r AS (
+  SELECT report_id_pk, crm_cd, date_occured, round(latitude * 10000) AS y, round(longitude * 10000) AS x
+  FROM {REPORTS} q WHERE date_occured IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0))
+SELECT a.report_id_pk, a.crm_cd AS crime_code, count(*) AS earlier_reports, max(b.date_occured) AS last_before
+FROM r a JOIN r b ON a.crm_cd = b.crm_cd AND b.date_occured < a.date_occured AND b.date_occured >= a.date_occured - INTERVAL 28 DAY
+  AND abs(a.y - b.y) <= 40 AND abs(a.x - b.x) <= 40
+GROUP BY a.report_id_pk, a.crm_cd"""
+
+SIMILAR_SOLVED_CASES = f"""WITH r AS (
+  SELECT dr_no, area, crm_cd, status, list_distinct(list_filter(regexp_split_to_array(coalesce(mocodes, ''), '[ \\t\\n\\x0B\\f\\r]+'), lambda c: c <> '')) AS codes
+  FROM ({survivors(KEPT)}) s),
+p AS (
+  SELECT o.dr_no AS report_id_pk, s.dr_no AS solved_report_id, len(list_intersect(o.codes, s.codes)) AS shared, len(o.codes) + len(s.codes) AS both_codes
+  FROM r o JOIN r s ON o.area = s.area AND o.crm_cd = s.crm_cd AND o.status = 'OP' AND s.status = 'AR'
+  WHERE len(list_intersect(o.codes, s.codes)) > 0)
+SELECT * FROM (
+  SELECT report_id_pk, CAST(row_number() OVER (PARTITION BY report_id_pk ORDER BY shared / (both_codes - shared) DESC, solved_report_id) AS INTEGER) AS match_rank,
+    solved_report_id, CAST(shared AS INTEGER) AS shared_codes, shared / (both_codes - shared) AS similarity
+  FROM p) m WHERE match_rank <= 3"""
