@@ -35,7 +35,7 @@ from blotter.operators.constraints import (
 from blotter.operators.keys import extend_keys
 from blotter.operators.merge import insert_missing, upsert
 from blotter.operators.survivors import latest_line_per_report as survivors_of
-from blotter.plans import load
+from blotter.plans import load, repair
 from blotter.schema import CODE_TABLES, FEED_COLUMNS, OFFENCE_SLOTS, TABLE_ORDER, CodeTable
 from blotter.session import scratch_path, stored
 from blotter.sources.feed import read_feed_parquet
@@ -210,6 +210,12 @@ def merge_crime(spark: SparkSession, folder: str) -> DataFrame:
     return _merge_codes(spark, folder, "crime")
 
 
+def district_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier load's reporting districts with the newer lines' merged in; a district's area is the greatest on its lines."""
+    target = spark.read.parquet(f"{folder.rstrip('/')}/dw_district.parquet")
+    return upsert(target, normalize.resolved_codes(new_lines(read_feed(spark, folder)), DISTRICT), [DISTRICT.key])
+
+
 def _merged_location(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
     target = spark.read.parquet(f"{folder.rstrip('/')}/dw_location.parquet")
     names = lines.select(cleanse.cleanse_columns()["location_name"].alias("location_name"))
@@ -251,6 +257,11 @@ def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     return conform_to_schema_tables(read_snapshot(spark, folder))
 
 
+def warehouse_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier load with all keys and references put right, written as a new warehouse; returns its reports."""
+    return repair.repair_load(spark, read_snapshot(spark, folder), scratch_path(spark, "repaired"))
+
+
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the smallest weapon code with its reports and their bridge rows; write the
     three changed tables and report deleted and remaining rows of all eight."""
@@ -596,16 +607,19 @@ def explode_array(spark: SparkSession, folder: str) -> DataFrame:
     return relational.explode_array(pack_array(spark, folder), "offence_slots", "crime_id_fk", ["dr_no", "extract_no"])
 
 
+# Reporting districts and the patrol area of each.
+DISTRICT = CodeTable("district", "district_id_pk", "area_id_fk", "rpt_dist_no", "area", T.IntegerType())
+
+
 def extract_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The generic code-pair extraction on reporting districts: (district, area) pairs."""
-    district = CodeTable("district", "district_id_pk", "area_id_fk", "rpt_dist_no", "area", T.IntegerType())
-    return normalize.code_pairs(read_feed(spark, folder), district)
+    return normalize.code_pairs(read_feed(spark, folder), DISTRICT)
 
 
 def fact_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report fact of a first load, computed without writing anything."""
-    tables, _ = load.first_load_tables(cleanse.kept_lines(read_feed(spark, folder)))
-    return tables["report"]
+    """The report fact of a first load, without the other tables."""
+    kept = cleanse.kept_lines(read_feed(spark, folder))
+    return normalize.attach_location_key(loaded_reports(read_feed(spark, folder)), normalize.dim_location(normalize.location_keys(kept)))
 
 
 def merge_all(spark: SparkSession, folder: str) -> DataFrame:

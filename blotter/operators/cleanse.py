@@ -103,8 +103,14 @@ def feed_validation(feed: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(feed: DataFrame) -> DataFrame:
-    """The length-rule violations that keep a line out of a load."""
-    return _violations(feed, too_long_rules())
+    """Whole lines that a length rule keeps out of a load, with ``violations``: each broken rule, its column and value."""
+    broken = F.filter(F.array(*too_long_rules()), lambda r: r.isNotNull())
+    return feed.withColumn("violations", broken).where(F.size("violations") > 0)
+
+
+def cut(column: str, limit: int) -> Column:
+    """A text that is too long without the characters beyond ``limit``."""
+    return F.when(text_length(column) > limit, F.substring(column, 1, limit)).otherwise(F.col(column))
 
 
 def kept_lines(feed: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +29,19 @@ def resolved_codes(feed: DataFrame, table: CodeTable) -> DataFrame:
 
 
 def resolve_code_conflicts(feed: DataFrame) -> DataFrame:
-    """All five code tables reduced to one description per code, as (table_name, code, description)."""
-    parts = [
-        resolved_codes(feed, t).select(
-            F.lit(name).alias("table_name"),
-            F.col(t.key).cast("string").alias("code"),
-            F.col(t.value).alias("description"),
-        )
+    """All five code tables reduced to one description per code, as (table_name, code, description), in one pass over the feed."""
+    pairs = [
+        F.struct(F.lit(name).alias("table_name"), F.col(t.feed_code).cast("string").alias("code"), F.col(t.feed_value).alias("description"))
         for name, t in CODE_TABLES.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
+    coded = feed.select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*").where(F.col("code").isNotNull())
+    return coded.groupBy("table_name", "code").agg(F.max("description").alias("description"))
+
+
+def code_table(codes: DataFrame, table: CodeTable) -> DataFrame:
+    """One code table out of the rows of :func:`resolve_code_conflicts`."""
+    own = codes.where(F.col("table_name") == table.name)
+    return own.select(F.col("code").cast(table.key_type).alias(table.key), F.col("description").alias(table.value))
 
 
 def location_keys(lines: DataFrame, buckets: int | None = None) -> DataFrame:

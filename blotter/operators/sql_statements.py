@@ -383,3 +383,8 @@ SELECT * FROM (
   SELECT report_id_pk, CAST(row_number() OVER (PARTITION BY report_id_pk ORDER BY shared / (both_codes - shared) DESC, solved_report_id) AS INTEGER) AS match_rank,
     solved_report_id, CAST(shared AS INTEGER) AS shared_codes, shared / (both_codes - shared) AS similarity
   FROM p) m WHERE match_rank <= 3"""
+
+_COLLAPSED = "regexp_replace(location, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')"
+ABBREVIATE = f"""SELECT location, replace({_COLLAPSED}, 'PLACE', 'PL') AS abbreviated,
+  regexp_replace({_COLLAPSED}, '\\bPLACE\\b', 'PL', 'g') AS abbreviated_words
+FROM (SELECT DISTINCT location FROM incident_feed WHERE location IS NOT NULL) d"""

@@ -21,13 +21,15 @@ from blotter.operators.merge import insert_missing, upsert
 from blotter.operators.normalize import (
     attach_location_key,
     bridge_crime_report,
+    code_table,
     dim_location,
     location_keys,
     report_rows,
-    resolved_codes,
+    resolve_code_conflicts,
 )
 from blotter.operators.survivors import latest_line_per_report
 from blotter.schema import CODE_TABLES, TABLE_ORDER
+from blotter.session import stored
 from blotter.sources.feed import read_feed
 from blotter.sources.warehouse import StagingArea, conform_columns, read_tables, table_path, write_tables
 
@@ -44,7 +46,8 @@ def first_load_tables(kept: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]
     """
     survivors = latest_line_per_report(kept).persist(StorageLevel.MEMORY_AND_DISK)
     location = dim_location(location_keys(kept))
-    tables: dict[str, DataFrame] = {name: resolved_codes(kept, t) for name, t in CODE_TABLES.items()}
+    codes = stored(resolve_code_conflicts(kept), "codes")
+    tables: dict[str, DataFrame] = {name: code_table(codes, t) for name, t in CODE_TABLES.items()}
     tables["location"] = location
     tables["report"] = attach_location_key(report_rows(survivors), location)
     tables["crime_report"] = bridge_crime_report(survivors, kept)
@@ -64,9 +67,10 @@ def merged_tables(
     extra jobs, for merges of one extract at a time.
     """
     survivors = latest_line_per_report(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    codes = stored(resolve_code_conflicts(new_lines), "codes")
     out: dict[str, DataFrame] = {}
     for name, t in CODE_TABLES.items():
-        out[name] = upsert(previous[name], resolved_codes(new_lines, t), [t.key], check=check)
+        out[name] = upsert(previous[name], code_table(codes, t), [t.key], check=check)
     names = new_lines.select(cleanse_columns()["location_name"].alias("location_name"))
     fresh = extend_keys(
         previous["location"],

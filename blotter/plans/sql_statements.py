@@ -126,3 +126,22 @@ UNION ALL SELECT 'report_tmp', count(DISTINCT dr_no) FROM {KEPT} k
 UNION ALL SELECT 'crime_report_tmp', count(*) FROM ({bridge(KEPT)}) b"""
 
 REPARTITION_WRITE = f"SELECT {REPORT_SELECT} FROM dw_report"
+
+DISTRICT_DIMENSION = f"""WITH s AS (SELECT rpt_dist_no AS k, max(area) AS v FROM {NEW} x WHERE rpt_dist_no IS NOT NULL GROUP BY 1)
+SELECT district_id_pk, area_id_fk FROM dw_district WHERE district_id_pk NOT IN (SELECT k FROM s)
+UNION ALL SELECT k, v FROM s"""
+
+
+def _known(column: str, parent: str, key: str) -> str:
+    return f"CASE WHEN {column} IN (SELECT {key} FROM dw_{parent}) THEN {column} END AS {column}"
+
+
+_REPORT_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("date_reported", "date_occured", "victim_age", "victim_sex", "victim_decent", "area_id_fk", "premisis_id_fk", "weapon_id_fk", "location_id_fk", "status_code", "latitude", "longitude")
+)
+WAREHOUSE_REPAIR = f"""SELECT report_id_pk, date_reported, date_occured, victim_age, victim_sex, victim_decent,
+  {_known('area_id_fk', 'area', 'area_id_pk')}, {_known('premisis_id_fk', 'premisis', 'premisis_id_pk')},
+  {_known('weapon_id_fk', 'weapon', 'weapon_id_pk')}, {_known('location_id_fk', 'location', 'location_id_pk')},
+  {_known('status_code', 'status', 'status_code')}, latitude, longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY report_id_pk ORDER BY {_REPORT_ORDER}) AS n FROM dw_report) r WHERE n = 1"""

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "incident_feed", "dw_area", "dw_premisis", "dw_weapon", "dw_status", "dw_crime",
-    "dw_location", "dw_report", "dw_crime_report",
+    "dw_location", "dw_report", "dw_crime_report", "dw_district",
 ]
 
 

@@ -54,6 +54,11 @@ STATEMENTS = {
     "check_primary_key": op_sql.CHECK_PRIMARY_KEY,
     "check_foreign_key": op_sql.CHECK_FOREIGN_KEY,
     "conform_to_schema": op_sql.CONFORM_TO_SCHEMA,
+    "near_repeat_reports": op_sql.NEAR_REPEAT_REPORTS,
+    "similar_solved_cases": op_sql.SIMILAR_SOLVED_CASES,
+    "district_dimension": plan_sql.DISTRICT_DIMENSION,
+    "warehouse_repair": plan_sql.WAREHOUSE_REPAIR,
+    "abbreviate": op_sql.ABBREVIATE,
     "first_load": plan_sql.FIRST_LOAD,
     "incremental_load": plan_sql.INCREMENTAL_LOAD,
     "merge_area": plan_sql.MERGE_AREA,
