@@ -227,6 +227,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates; repeated rows of it are kept once."""
-    kept = near_duplicates(docs).where("kept").select("row_key").distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    kept = near_duplicates(docs).where("kept").select(F.col("row_key").alias(key)).distinct()
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

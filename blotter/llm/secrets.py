@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.workers import blocks, ship_package
+from blotter.session import stored
 
 FOUND = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 REDACTED = "[secret]"
@@ -32,11 +35,18 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=@.-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
 
+_KEY_CHARACTERS = (string.ascii_letters + string.digits).encode()
+
 # Characters read before, in and after a candidate; longer candidates are read in several windows.
 BEFORE, INSIDE, AFTER = 16, 40, 12
-# Bounds of what the network is trained on: documents looked at, and examples from each.
-SAMPLE_DOCUMENTS, SAMPLE_PER_DOCUMENT = 30_000, 20
-LEAST_RECALL = 0.99
+# What the network is trained on: at most so many secrets, from all documents, and so many other candidates, from about so
+# many documents and at most so many of each.
+SECRETS, OTHERS, SAMPLE_DOCUMENTS, SAMPLE_PER_DOCUMENT = 4000, 12_000, 30_000, 20
+FEW_SECRETS = 400
+LEAST_RECALL, MOST_FALSE = 0.99, 0.002
+# File names, paths and identifiers put together from a document's own words are harmless candidates as well.
+_PLAIN_WORD = re.compile(r"[A-Za-z]{2,12}")
+_JOINTS, _ENDINGS = ("_", "-", "/", ".", ""), (".pdf", ".txt", ".html", "", "/", ".csv", ".jpg", "")
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -102,7 +112,7 @@ class SecretNetwork:
         pooled = np.concatenate([np.take_along_axis(response, i[:, None], 1)[:, 0] for i in strongest], axis=1)
         return spread, strongest, pooled, pooled @ out + base
 
-    def fit(self, x: np.ndarray, y: np.ndarray, rounds: int = 12, size: int = 64, rate: float = 3e-3) -> None:
+    def fit(self, x: np.ndarray, y: np.ndarray, rounds: int = 12, size: int = 128, rate: float = 4e-3) -> None:
         """Adam on the logistic loss, in which secrets and other candidates weigh the same."""
         r = np.random.default_rng(11)
         weight = np.where(y > 0, 0.5 / max(y.mean(), 1e-6), 0.5 / max(1 - y.mean(), 1e-6)).astype(np.float32)
@@ -134,14 +144,19 @@ class SecretNetwork:
         return [d_embedding, d_kernel, d_bias, pooled.T @ error, error.sum(keepdims=True)]
 
     def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
-        """Fit slope and shift of the output to held-out examples, then take the highest threshold with enough recall."""
+        """Fit slope and shift of the output to held-out examples, then set the threshold.
+
+        It is as low as the share ``MOST_FALSE`` of harmless candidates allows, but never so high that more secrets are missed than ``LEAST_RECALL`` allows.
+        """
         logit = self._forward(x)[3]
         target = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
         for _ in range(500):
             error = _logistic(self.slope * logit + self.shift) - target
             self.slope -= 0.05 * float((error * logit).mean())
             self.shift -= 0.05 * float(error.mean())
-        self.threshold = float(np.quantile(self.predict(x[y > 0]), 1 - LEAST_RECALL, method="lower"))
+        enough = np.quantile(self.predict(x[y > 0]), 1 - LEAST_RECALL, method="lower")
+        clean = max(0.5, np.quantile(self.predict(x[y == 0]), 1 - MOST_FALSE, method="higher") + 1e-6)
+        self.threshold = float(min(enough, clean))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return _logistic(self.slope * self._forward(x)[3] + self.shift)
@@ -151,41 +166,70 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def harmless(text: str, seed: int) -> str:
+    """A made-up file name, path or identifier with a number in it, out of two to five words of ``text``."""
+    r = np.random.default_rng(seed)
+    words = _PLAIN_WORD.findall(text) or ["file"]
+    first, joint = int(r.integers(len(words))), _JOINTS[r.integers(len(_JOINTS))]
+    chosen = [w.title() if not joint else w for w in words[first : first + int(r.integers(2, 6))]]
+    chosen.insert(int(r.integers(len(chosen) + 1)), str(r.integers([10, 100, 3000, 100_000_000][r.integers(4)])))
+    return joint.join(chosen) + _ENDINGS[r.integers(len(_ENDINGS))]
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The secrets of all texts, without what names them, and other candidates of those marked ``sampled``."""
     for part in blocks(batches):
         rows = []
-        for text in part.column("text").to_pylist():
-            known = known_spans(text or "")
-            for start, end in candidates(text or "")[:SAMPLE_PER_DOCUMENT]:
-                secret = next((s for s in known if s[0] < end and start < s[2]), None)
-                if secret:  # without what names it
-                    end = secret[2]
-                    start = max(start, end - len(_ASSIGN.match(text, secret[0])[2]) if secret[1] == 0 else secret[0])
-                rows.append((windows(text, start, end)[0].tobytes(), int(secret is not None)))
+        for text, sampled in zip(part.column("text").to_pylist(), part.column("sampled").to_pylist()):
+            text = text or ""
+            known = known_spans(text)
+            for start, kind, end in known:
+                start = max(start, end - len(_ASSIGN.match(text, start)[2])) if kind == 0 else start
+                rows.append((windows(text, start, end)[0].tobytes(), 1))
+            if sampled:
+                others = [(s, e) for s, e in candidates(text)[:SAMPLE_PER_DOCUMENT] if not any(a < e and s < b for a, _, b in known)]
+                rows += [(windows(text, s, e)[0].tobytes(), 0) for s, e in others]
+                for seed in range(2):
+                    at = zlib.crc32(text.encode(), seed)
+                    name, place = harmless(text, at), at % (len(text) + 1)
+                    whole = f"{text[max(0, place - BEFORE) : place]} {name} {text[place : place + AFTER]}"
+                    start = min(place, BEFORE) + 1
+                    rows.append((windows(whole, start, start + len(name))[0].tobytes(), 0))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.binary(), pa.int32()))], ["window", "secret"])
 
 
 def train(docs: DataFrame) -> SecretNetwork | None:
-    """A network trained on findings in about ``SAMPLE_DOCUMENTS`` documents, taken by a hash of their text.
+    """A network trained on known findings in all documents and on other candidates in a sample, taken by a hash of their text.
 
-    None if the sample has fewer than 20 secrets or 20 other candidates.
+    One secret is enough to learn from; without any there is nothing to learn, and None is returned.
     """
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = sample.mapInArrow(_examples, "window binary, secret int").distinct().orderBy(F.xxhash64("window")).limit(20_000).toArrow()
-    y = np.array(found["secret"].to_pylist(), np.float32)
-    if y.sum() < 20 or (1 - y).sum() < 20:
+    sampled = F.coalesce(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000), F.lit(False))
+    found = stored(docs.select("text", sampled.alias("sampled")).mapInArrow(_examples, "window binary, secret int").distinct(), "examples")
+    parts = [found.where(F.col("secret") == k).orderBy(F.xxhash64("window"), "window").limit(n).toArrow() for k, n in ((1, SECRETS), (0, OTHERS))]
+    if not all(p.num_rows for p in parts):
         return None
-    x = np.frombuffer(b"".join(found["window"].to_pylist()), np.uint8).reshape(len(y), -1)
-    bare, others = x[y > 0].copy(), x[y == 0]
-    around = others[np.arange(len(bare)) % len(others)]
-    bare[:, :BEFORE], bare[:, BEFORE + INSIDE :] = around[:, :BEFORE], around[:, BEFORE + INSIDE :]
-    held = np.arange(len(y)) % 5 == 0
-    held_bare = held[y > 0]
+    x, others = (np.frombuffer(b"".join(p["window"].to_pylist()), np.uint8).reshape(p.num_rows, -1) for p in parts)
+    # Keys of unknown formats: secrets written anew in letters and digits of both cases, in other surroundings. Few secrets are shown more often.
+    again = np.tile(np.arange(len(x)), max(1, FEW_SECRETS // len(x)))
+    anew, around = x[again], others[np.arange(len(again)) % len(others)]
+    anew[:, :BEFORE], anew[:, BEFORE + INSIDE :] = around[:, :BEFORE], around[:, BEFORE + INSIDE :]
+    inside = anew[:, BEFORE : BEFORE + INSIDE]
+    r = np.random.default_rng(5)
+    characters = r.choice(np.frombuffer(_KEY_CHARACTERS, np.uint8), inside.shape)
+    # Many services start their keys with a short name.
+    characters[::2, :3], characters[::2, 3] = r.integers(ord("a"), ord("z") + 1, characters[::2, :3].shape), r.choice([ord("_"), ord("-")], len(characters[::2]))
+    inside[:] = np.where(np.arange(INSIDE) < r.integers(18, INSIDE + 1, (len(inside), 1)), characters, 0)
+    number = np.concatenate([np.arange(len(x)), again, np.arange(len(others))])
+    few = len(x) < 5 or len(others) < 5
+    y = np.repeat(np.array([1, 0], np.float32), [len(x) + len(again), len(others)])
+    x = np.concatenate([x, anew, others])
+    # Every fifth example is held back, unless there are too few to do without.
+    held = number % 5 == 4
     network = SecretNetwork()
-    network.fit(np.concatenate([x[~held], bare[~held_bare]]), np.concatenate([y[~held], np.ones((~held_bare).sum(), np.float32)]))
-    network.calibrate(np.concatenate([x[held], bare[held_bare]]), np.concatenate([y[held], np.ones(held_bare.sum(), np.float32)]))
+    network.fit(x[~held | few], y[~held | few])
+    network.calibrate(x[held | few], y[held | few])
     return network
 
 

@@ -29,6 +29,9 @@ LANDMARKS = 28
 DECAY = 0.8
 PENALTY = 1e-4
 LEAST_SURPRISE, LEAST_PURITY = 20, 0.85
+# With few labels no word is common enough to be beyond chance; then so many of the most telling ones are learned from.
+LEAST_TELLING = 8
+FEW_TOXIC = 60
 
 # Longer words are read in overlapping parts.
 _PART, _STEP = 24, 12
@@ -157,13 +160,19 @@ class ToxicityModel:
     def __init__(self, toxic: list[set[str]], clean: list[set[str]]):
         """Both are the words of each document with that label."""
         toxic, clean = _varied(toxic), _varied(clean)
+        # Every fourth document is kept out to set the threshold on, unless there are too few toxic ones to do without.
+        few = len(toxic) < FEW_TOXIC
+        toxic_kept, clean_kept = (toxic, clean) if few else (toxic[::4], clean[::4])
+        if not few:
+            toxic, clean = ([d for i, d in enumerate(x) if i % 4] for x in (toxic, clean))
         bad, good = Counter(w for d in toxic for w in d), Counter(w for d in clean for w in d)
         scale = len(toxic) / max(1, len(clean))
         purity = {w: n / (n + good[w] * scale) for w, n in bad.items() if 2 < len(w) <= _PART}
         # Twice the log-likelihood ratio: words that are this much more common in toxic texts are hardly so by chance.
         share = scale / (1 + scale)
         surprise = {w: 2 * bad[w] * np.log(bad[w] / (bad[w] + good[w]) / share) for w, x in purity.items() if x > LEAST_PURITY}
-        telling = sorted((w for w, x in surprise.items() if x > LEAST_SURPRISE), key=lambda w: (-surprise[w], w))
+        ranked = sorted(surprise, key=lambda w: (-surprise[w], w))
+        telling = ranked[: max(LEAST_TELLING, sum(x > LEAST_SURPRISE for x in surprise.values()))]
         common = [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0])) if 4 <= len(w) <= _PART and w not in surprise]
         # Landmarks are the most telling words and some common ones.
         self.kernel = SubsequenceKernel(_central(telling[:500], [surprise[w] for w in telling[:500]], LANDMARKS) + common[: LANDMARKS // 4] or ["none"])
@@ -183,7 +192,7 @@ class ToxicityModel:
             self.margins(clean)
             closest = sorted((w for w in good if purity.get(w, 0) < 0.5), key=lambda w: (-self.known[w], w))[:2000]
             others = sorted({*others, *closest})
-        self._calibrate(np.array(self.margins(toxic)), np.array(self.margins(clean)))
+        self._calibrate(np.array(self.margins(toxic_kept)), np.array(self.margins(clean_kept)))
 
     def _fit(self, bad: list[str], good: list[str]) -> None:
         """Support vector machine with squared hinge loss, solved by Newton's method; both sides weigh the same."""
@@ -202,12 +211,12 @@ class ToxicityModel:
         self.weights, self.base = w[:-1], w[-1]
 
     def _calibrate(self, toxic: np.ndarray, clean: np.ndarray) -> None:
-        """Logistic curve through the margins of both labels. Toxic texts without any telling word say nothing about it."""
+        """Set the threshold where the fewest documents are on the wrong side. Toxic texts without any telling word say nothing about it."""
         toxic = toxic[toxic > -0.5]
         if not len(toxic) or not len(clean):
             return
         cut = np.unique(np.concatenate([toxic, clean]))
-        errors = np.searchsorted(np.sort(toxic), cut) / len(toxic) + 1 - np.searchsorted(np.sort(clean), cut) / len(clean)
+        errors = np.searchsorted(np.sort(toxic), cut) + len(clean) - np.searchsorted(np.sort(clean), cut)
         best = cut[errors <= errors.min() + 1e-9]
         below = clean[clean < best[0]]
         self.shift = -(best[0] + (below.max() if len(below) else best[0])) / 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 import zlib
 from array import array
 
@@ -143,7 +144,7 @@ def test_texts_without_letters_have_no_language(docs):
 
 def test_texts_without_letters_go_without_labels_too(spark):
     table = spark.createDataFrame([(1, "12 34", None), (2, "река", None), (3, None, None), (4, "a", None)], "doc_id long, text string, lang string")
-    assert sorted(r["doc_id"] for r in language.drop_undetermined(table).collect()) == [2, 4]
+    assert sorted(r["doc_id"] for r in language.keep_known_languages(table).collect()) == [2, 4]
 
 
 def test_toxic_words_are_found_with_characters_inserted(spark):
@@ -178,3 +179,52 @@ def test_empty_tables_give_no_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     for found in (packing.pack_documents(none), byte_pairs.round_trips(none), near_duplicates.near_duplicates(none), secrets.find_secrets(none), licenses.scan_licenses(none), language.predict_language(none), toxicity.score_toxicity(none, labels)):
         assert found.count() == 0
+
+
+def test_every_language_with_examples_is_learned(spark):
+    r = random.Random(12)
+    rows = []
+    for k in range(105):
+        letters = r.sample("abcdefghijklmnopqrstuvwxyz", 6)
+        own = ["".join(r.choices(letters, k=r.randrange(3, 8))) for _ in range(30)]
+        rows += [(100 * k + i, " ".join(r.choices(own, k=60)), f"l{k:03d}") for i in range(14)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.predict_language(table).where("held_out").collect()
+    true = {i: lang for i, _, lang in rows}
+    assert {r["lang_pred"] for r in found} == {true[r["doc_id"]] for r in found}
+    assert sum(r["lang_pred"] == true[r["doc_id"]] for r in found) > 0.95 * len(found)
+
+
+def test_letter_noise_is_in_no_language(spark):
+    r = random.Random(3)
+    own = {lang: ["".join(r.choices(letters, k=5)) for _ in range(60)] for lang, letters in (("one", "aeiourstln"), ("two", "aeioukpmvz"))}
+    rows = [(i, " ".join(r.choices(own[lang], k=r.choice([5, 200]))), lang) for i in range(200) for lang in [("one", "two")[i % 2]]]
+    noise = [(900 + i, "".join(r.choices("abcdefghijklmnopqrstuvwxyz  ", k=1500)), None) for i in range(20)]
+    table = spark.createDataFrame([*rows, *noise, (990, None, "one"), (991, "12 34", "one")], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in language.keep_known_languages(table).collect()}
+    assert kept == {i for i, _, _ in rows}
+
+
+def test_few_secrets_are_enough_to_find_unknown_formats(spark):
+    """All keys and passwords here are made up for the test."""
+    r = random.Random(6)
+
+    def key(size: int) -> str:
+        return "".join(r.choices(string.ascii_letters + string.digits, k=size))
+
+    rows = [(i, prose(i, 60) + f" build-{i}-of-2000-daily.txt " + prose(i + 1, 20)) for i in range(300)]
+    rows += [(1000 + i, prose(i, 30) + f" password = {key(20)} " + prose(i, 9)) for i in range(3)]
+    rows += [(2000 + i, prose(i, 30) + f" {key(30)} " + prose(i, 9)) for i in range(20)]
+    rows += [(3000 + i, prose(i, 30) + f" summary_garden_{2000 + i}_final.pdf " + prose(i, 9)) for i in range(20)]
+    found = {x["doc_id"]: x["spans"] for x in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum("learned" in found[2000 + i] for i in range(20)) >= 18
+    assert sum("learned" in found[3000 + i] for i in range(20)) <= 1
+    assert sum("learned" in found[i] for i in range(300)) <= 3
+
+
+def test_few_labels_tell_toxic_texts_apart():
+    clean = [toxicity.words_of(prose(i, 40)) for i in range(40)]
+    toxic = [toxicity.words_of(prose(100 + i, 40) + " you worthless idiot") for i in range(5)]
+    model = toxicity.ToxicityModel(toxic, clean)
+    scores = model.score([prose(7, 30), prose(8, 30) + " what an id-iot"])
+    assert scores[0] < 0.5 <= scores[1]
