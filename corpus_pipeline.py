@@ -19,8 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a letter; only texts without any go, whatever language the others are in."""
-    return language.drop_undetermined(docs)
+    """Documents in a language; texts without a letter go, and long ones that are like no language of the others."""
+    return language.keep_known_languages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
