@@ -117,7 +117,8 @@ def mixed_pieces(placed: DataFrame, slots: DataFrame, block: int = BLOCK, unused
     With ``unused``, runs that no slot takes are there too, with 0 words.
     """
     blocks = placed.where("size > 0").select("*", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")).alias("block"))
-    met = blocks.join(slots, ["number", "block"], "left" if unused else "inner")
+    # Slots are made from a small table of sources, from which Spark would take them for few enough to broadcast.
+    met = blocks.join(slots.hint("merge"), ["number", "block"], "left" if unused else "inner")
     first = F.greatest(F.lit(0).cast("long"), F.col("block") * block - F.col("start"))
     end = F.least("size", F.col("block") * block + F.coalesce("words", F.lit(0)) - F.col("start"))
     runs = met.withColumn("first", first).withColumn("words", F.greatest(end - F.col("first"), F.lit(0).cast("long")))
