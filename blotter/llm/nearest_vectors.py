@@ -7,6 +7,9 @@ nearest to itself. What it meets in any table is ranked by the exact inner produ
 The tables tell directions apart, not lengths. So the longest vectors, which can be near in any direction, are
 compared with every query. A shorter one that is still among the nearest beats most of them by its direction, and
 that is what the tables find. A query that meets too few vectors in the tables is compared with all of them.
+
+How many axes a query has to look under depends on how the vectors lie. So some queries are first compared with all
+vectors, and the fewest axes are taken under which enough of their true neighbours are found.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.vectors import matrix, usable
@@ -24,15 +27,16 @@ from blotter.session import stored
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 NEAREST = 20
-TABLES = 4
-# Share of a table's axes that a query looks under. With 64 random components, where neighbours are hardest to tell
-# from the rest, this finds about 97 of 100.
-PROBED = 0.25
+TABLES = 8
+# So many queries are compared with all vectors first, and this share of their neighbours is to be found under the axes taken.
+SAMPLE_QUERIES, RECALL = 100, 0.96
 
-# At most so many of the longest vectors are compared with every query; a smaller table is compared whole.
-LONGEST = 4096
+# At most this share of all vectors, and at most so many, are the longest ones that are compared with every query.
+LONGEST_SHARE, LONGEST = 1 / 16, 4096
 # In place of an axis: what is compared with every query.
 _EVERY = -1
+# Axes of one table are numbered from so many times its own number.
+_TABLE = 100_000
 
 # About so many vectors, and so many queries, of one axis are compared by one task at a time.
 _SLICE = 2048
@@ -55,11 +59,26 @@ def turned(vectors: np.ndarray, seed: int) -> np.ndarray:
     return x
 
 
-def nearest_axes(vectors: np.ndarray, seed: int, share: float = 0.0) -> np.ndarray:
-    """For each vector the nearest signed axes, nearest first: ``share`` of all of them, at least one."""
+def nearest_axes(vectors: np.ndarray, seed: int, count: int | None = 1) -> np.ndarray:
+    """For each vector the ``count`` nearest signed axes, or all of them, nearest first."""
     x = turned(vectors, seed)
     both = np.concatenate([x, -x], axis=1)
-    return np.argsort(-both, axis=1, kind="stable")[:, : max(1, int(share * both.shape[1]))]
+    return np.argsort(-both, axis=1, kind="stable")[:, :count]
+
+
+def axes_needed(queries: np.ndarray, neighbours: list[np.ndarray], recall: float = RECALL) -> int:
+    """The fewest axes in each table under which the share ``recall`` of all neighbours is found.
+
+    ``neighbours`` holds, for each query, the axis of each of its neighbours in every table.
+    """
+    first = []
+    for table in range(TABLES):
+        order = nearest_axes(queries, table, None)
+        place = np.empty_like(order)
+        np.put_along_axis(place, order, np.arange(order.shape[1])[None, :], axis=1)
+        first.append(np.concatenate([own[axes[:, table]] for own, axes in zip(place, neighbours)]))
+    found_at = np.sort(np.min(first, axis=0))
+    return int(found_at[int(np.ceil(recall * len(found_at))) - 1]) + 1 if len(found_at) else 1
 
 
 def _best(scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: int, row: int, count: int) -> list[dict]:
@@ -90,29 +109,53 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST
     index = good.where(F.size("embedding") == size).distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1)
     asked = queries.where(usable("embedding") & F.col("vec_id").isNotNull() & (F.size("embedding") == size)).select("vec_id", "embedding").distinct()
 
-    def placed(share: float):
+    def placed(count: int):
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
                     x = matrix(batch.column("embedding"))
                     # Steps of about 4 in 100 of the length.
                     level = np.rint(8 * np.log2((x * x).sum(axis=1).clip(1e-300))).astype(np.int64)
-                    axes = [nearest_axes(x, table, share) + table * 100_000 for table in range(TABLES)]
+                    axes = [nearest_axes(x, table, count) + table * _TABLE for table in range(TABLES)]
                     batch = batch.append_column("level", pa.array(level))
                     yield batch.append_column("axes", pa.array(list(np.concatenate(axes, axis=1)), pa.list_(pa.int64())))
 
         return place
 
-    schema = "vec_id long, embedding array<float>, level long, axes array<long>"
-    index = stored(index.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(placed(0.0), schema), "index")
-    asked = stored(asked.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(placed(PROBED), schema), "queries")
-
-    longest, taken = float("inf"), 0
-    for level, n in sorted(index.groupBy("level").count().collect(), reverse=True):
+    kinds = {t.schema["embedding"].dataType.simpleString() for t in (vectors, queries)}
+    kind = "array<float>" if kinds == {"array<float>"} else "array<double>"
+    schema = f"vec_id long, embedding {kind}, level long, axes array<long>"
+    index = stored(index.select("vec_id", F.col("embedding").cast(kind)).mapInArrow(placed(1), schema), "index")
+    levels = sorted(index.groupBy("level").count().collect(), reverse=True)
+    longest, taken, most = float("inf"), 0, min(LONGEST, int(LONGEST_SHARE * sum(n for _, n in levels)))
+    for level, n in levels:
         taken += n
-        if taken > LONGEST:
+        if taken > most:
             break
         longest = level
+
+    asked = asked.select("vec_id", F.col("embedding").cast(kind))
+    sample = asked.orderBy(F.xxhash64("vec_id", F.lit("sample")), "vec_id").limit(SAMPLE_QUERIES).toArrow()
+    needed = 1
+    if sample.num_rows:
+        own, q = sample["vec_id"].to_numpy(), matrix(sample["embedding"])
+
+        def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The best vectors of a batch for each sampled query, with their axes."""
+            for batch in batches:
+                if batch.num_rows:
+                    scores = np.where(own[:, None] == batch.column("vec_id").to_numpy(), -np.inf, q @ matrix(batch.column("embedding")).T)
+                    at = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+                    rows = batch.select(["vec_id", "axes"]).take(pa.array(at.ravel()))
+                    columns = [pa.array(np.repeat(np.arange(len(q)), at.shape[1])), pa.array(np.take_along_axis(scores, at, 1).ravel())]
+                    yield pa.RecordBatch.from_arrays([*columns, *rows.columns], ["query", "score", "vec_id", "axes"])
+
+        met = index.where(F.col("level") < longest).select("vec_id", "embedding", "axes").mapInArrow(nearest, "query long, score double, vec_id long, axes array<long>")
+        order = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+        true = met.where(F.col("score") > float("-inf")).withColumn("n", order).where(F.col("n") <= count).select("query", "axes").toPandas()
+        axes = {k: np.stack(g.to_numpy()) % _TABLE for k, g in true.groupby("query")["axes"]}
+        needed = axes_needed(q[sorted(axes)], [axes[k] for k in sorted(axes)]) if axes else 1
+    asked = stored(asked.mapInArrow(placed(needed), schema), "queries")
     every = F.array(F.lit(_EVERY).cast("long"))
 
     def slices(table: DataFrame, name: str) -> DataFrame:
@@ -140,16 +183,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST
         both = dealt(index, "parts", "query_parts").cogroup(dealt(asked, "query_parts", "parts"))
         return both.applyInArrow(compare, "query_id long, best array<struct<less:double,vec_id:long>>, met boolean")
 
-    def merged(lists) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(lists)))
-
-    best = F.slice(F.array_sort(merged("best")), 1, count).alias("best")
     first = compared(index.withColumn("axes", F.when(F.col("level") >= longest, every).otherwise(F.col("axes"))), asked.withColumn("axes", F.concat("axes", every)))
-    found = first.groupBy("query_id").agg(best, F.size(merged(F.when(F.col("met"), F.col("best")))).alias("n_met"))
-    if taken > LONGEST:
-        found = stored(found, "found")
-        enough = found.where(F.col("n_met") >= count).select(F.col("query_id").alias("vec_id"))
-        rest = compared(index.where(F.col("level") < longest).withColumn("axes", every), asked.join(enough, "vec_id", "left_anti").withColumn("axes", every))
-        found = found.select("query_id", "best").union(rest.select("query_id", "best")).groupBy("query_id").agg(best)
-    ranked = found.select("query_id", F.posexplode("best"))
-    return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), F.col("col.vec_id").alias("vec_id"), (-F.col("col.less")).alias("score"))
+
+    def pairs(found: DataFrame) -> DataFrame:
+        """Each query and vector that met, once."""
+        return found.select("query_id", "met", F.explode("best").alias("best")).groupBy("query_id", "best.vec_id").agg(F.min("best.less").alias("less"), F.max("met").alias("met"))
+
+    found = stored(pairs(first), "found")
+    enough = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count_if("met").alias("n")).where(F.col("n") >= count)
+    rest = compared(index.where(F.col("level") < longest).withColumn("axes", every), asked.join(enough, "vec_id", "left_anti").withColumn("axes", every))
+    found = pairs(found.select("query_id", "met", F.array(F.struct("less", "vec_id")).alias("best")).union(rest.select("query_id", "met", "best")))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("less", "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", (-F.col("less")).alias("score"))
