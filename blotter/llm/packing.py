@@ -51,8 +51,9 @@ class RunIds:
         self.runs = Memo(self.encode)
 
     def encode(self, run: str) -> bytes:
-        if run.isalpha() and is_normalized("NFC", run):  # one word: straight to the merges
-            small = run.lower() if run.isascii() else "".join(map(str.lower, run))
+        small = run.lower() if run.isascii() else "".join(map(str.lower, run))
+        # One word: straight to the merges. A small letter may come with a mark, which is no letter.
+        if run.isalpha() and small.isalpha() and is_normalized("NFC", run):
             ids = [t.id for t in self.tokenizer.model.tokenize(small.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
         else:
             ids = self.tokenizer.encode(run, add_special_tokens=False).ids

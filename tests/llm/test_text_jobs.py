@@ -55,6 +55,12 @@ def test_every_token_lies_in_one_full_sequence(docs):
         assert end <= 4096 and end & (end - 1) == 0
 
 
+def test_ids_of_a_letter_that_becomes_two():
+    path = tokenizer_file("word_bpe_49k.json")
+    text = "in İstanbul, Straße and ÉTÉ"
+    assert array("I", packing.RunIds(path).of(text)).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_fullest_combination_matches_brute_force():
     r = random.Random(3)
     for _ in range(200):
