@@ -1,16 +1,17 @@
 """Whole loads: the feed into an empty warehouse, and newer extracts into an earlier load.
 
-Each load builds its eight tables lazily, stages them (the only full materialization),
-checks primary and foreign keys on the staged copies in one action, and only then
-publishes all eight to the target location. Inputs are never overwritten: a load writes
-a complete new table set, so a failed load leaves every earlier table readable.
+Each load builds its eight tables lazily, writes them once to a new location, checks primary
+and foreign keys there in one action, and only then marks the load as complete. Readers take
+no load without that mark. Inputs are never overwritten, so a failed load leaves every earlier
+one readable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +32,15 @@ from blotter.operators.survivors import latest_line_per_report
 from blotter.schema import CODE_TABLES, TABLE_ORDER
 from blotter.session import stored
 from blotter.sources.feed import read_feed
-from blotter.sources.warehouse import StagingArea, conform_columns, read_tables, table_path, write_tables
+from blotter.sources.warehouse import conform_columns, read_tables, table_path, write_tables
+
+
+# The table that marks a load as complete, written last.
+MARK, MARK_SCHEMA = "_complete", "table_name string"
 
 
 class LoadError(RuntimeError):
-    """Validation found key violations; no table was published."""
+    """A load broke keys, or was never completed."""
 
 
 def first_load_tables(kept: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -120,45 +125,38 @@ def publish(
     warehouse: str,
     baseline: Mapping[str, DataFrame] | None = None,
     extra: Mapping[str, DataFrame] | None = None,
-    staged: bool = True,
 ) -> None:
-    """Validate a table set, then publish it; nothing is written when validation fails.
-
-    By default the eight tables are written as catalog staging tables (``<name>_tmp``,
-    concurrently), checked there for key violations (beyond those of ``baseline``) in one
-    action, copied into place, and the staging tables dropped. Without ``staged`` they are
-    persisted instead, validated and written once; that saves the second write of every
-    table but builds all eight inside the validation job, which was slower on small data.
-    Raises :class:`LoadError` on a violation. ``extra`` tables (such as the quarantine) are
-    written along with the eight.
-    """
-    if staged:
-        staging = StagingArea(spark, f"{warehouse.rstrip('/')}/_staging")
-        try:
-            staging.stage(tables, count=False)
-            _publish_checked(staging.tables(), warehouse, baseline, extra)
-        finally:
-            staging.close()
-        return
-    kept = {n: tables[n].persist(StorageLevel.MEMORY_AND_DISK) for n in TABLE_ORDER}
-    try:
-        _publish_checked(kept, warehouse, baseline, extra)
-    finally:
-        for df in kept.values():
-            df.unpersist()
-
+    """Write a table set to ``warehouse``, a new location, check it there and mark it as complete.
 
-def _publish_checked(
-    tables: Mapping[str, DataFrame],
-    warehouse: str,
-    baseline: Mapping[str, DataFrame] | None,
-    extra: Mapping[str, DataFrame] | None,
-) -> None:
-    bad = introduced_violations(tables, baseline).limit(20).collect()
-    if bad:
-        raise LoadError(f"key violations, nothing published: {[r.asDict() for r in bad]}")
-    # A load publishes into a new location; an existing table there is an error, never overwritten.
+    Each table is written once, the eight at a time. Key violations beyond those of ``baseline`` are
+    all kept in the table ``violations`` beside them; if there are any, the load gets no mark and
+    :class:`LoadError` is raised. :func:`loaded_tables` reads marked loads only, so neither a refused
+    load nor one that stopped half way is taken for a warehouse. ``extra`` tables (such as the
+    quarantine) are written along with the eight.
+    """
+    # An existing table at the location is an error, never overwritten.
     write_tables({**{n: tables[n] for n in TABLE_ORDER}, **(extra or {})}, warehouse, mode="error")
+    found = introduced_violations(read_tables(spark, warehouse), baseline)
+    found.write.parquet(table_path(warehouse, "violations"))
+    violations = spark.read.schema(found.schema).parquet(table_path(warehouse, "violations"))
+    examples = violations.limit(20).collect()
+    if examples:
+        raise LoadError(f"key violations, load not completed; all are in {table_path(warehouse, 'violations')}: {[r.asDict() for r in examples]}")
+    mark = spark.createDataFrame([(n,) for n in TABLE_ORDER], MARK_SCHEMA)
+    mark.coalesce(1).write.parquet(table_path(warehouse, MARK))
+
+
+def loaded_tables(spark: SparkSession, warehouse: str, names: Iterable[str] = TABLE_ORDER) -> dict[str, DataFrame]:
+    """Tables of a load that was published whole; raises :class:`LoadError` if it wasn't."""
+    try:
+        complete = not spark.read.schema(MARK_SCHEMA).parquet(table_path(warehouse, MARK)).isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        complete = False
+    if not complete:
+        raise LoadError(f"no completed load at {warehouse}")
+    return read_tables(spark, warehouse, names)
 
 
 def first_load(spark: SparkSession, feed_path: str, warehouse: str, fmt: str = "parquet") -> DataFrame:
@@ -177,7 +175,7 @@ def first_load_lines(spark: SparkSession, feed: DataFrame, warehouse: str) -> Da
         publish(spark, tables, warehouse, extra={"quarantine": quarantined_lines(feed)})
     finally:
         survivors.unpersist()
-    return spark.read.parquet(table_path(warehouse, "report"))
+    return loaded_tables(spark, warehouse)["report"]
 
 
 def incremental_load(
@@ -193,14 +191,14 @@ def incremental_load(
     Running it again on its own output with the same extracts changes nothing.
     """
     new = feed.where(F.col("extract_no") > after_extract)
-    # A source repeating a key would leave that key twice in the merged table; the staged
+    # A source repeating a key would leave that key twice in the merged table; the
     # validation rejects it, so the sources need no separate uniqueness pass here.
     tables, survivors = merged_tables(previous, kept_lines(new), check=False)
     try:
         publish(spark, tables, warehouse, baseline=previous, extra={"quarantine": quarantined_lines(new)})
     finally:
         survivors.unpersist()
-    return spark.read.parquet(table_path(warehouse, "report"))
+    return loaded_tables(spark, warehouse)["report"]
 
 
 def load_pipeline(
@@ -212,7 +210,7 @@ def load_pipeline(
     """
     root = warehouse_root.rstrip("/")
     first_load_lines(spark, feed.where(F.col("extract_no") <= first_extracts), f"{root}/first")
-    previous = read_tables(spark, f"{root}/first")
+    previous = loaded_tables(spark, f"{root}/first")
     return incremental_load(spark, feed, previous, f"{root}/merged", first_extracts)
 
 

@@ -16,10 +16,10 @@ from blotter.operators.keys import extend_keys
 from blotter.operators.merge import upsert
 from blotter.operators.normalize import attach_location_key, bridge_crime_report, code_table, report_rows, resolve_code_conflicts
 from blotter.operators.survivors import latest_line_per_report
-from blotter.plans.load import publish
+from blotter.plans.load import loaded_tables, publish
 from blotter.schema import CODE_LENGTH, CODE_TABLES, FEED_CODE_COLUMNS, FEED_NAMES, FEED_TEXT_COLUMNS, TABLE_ORDER, TEXT_LENGTH
 from blotter.session import stored
-from blotter.sources.warehouse import conform_columns, read_tables
+from blotter.sources.warehouse import conform_columns
 
 
 def with_cut_values(lines: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def release_quarantine(spark: SparkSession, loaded: str, feed: DataFrame, wareho
 
     Nothing is published if the merge breaks a key. What was cut is recorded in the table ``released`` beside them.
     """
-    previous = read_tables(spark, loaded)
-    quarantine = read_tables(spark, loaded, ["quarantine"])["quarantine"]
+    previous = loaded_tables(spark, loaded)
+    quarantine = loaded_tables(spark, loaded, ["quarantine"])["quarantine"]
     tables, cuts = released_tables(previous, feed, quarantine)
     publish(spark, tables, warehouse, baseline=previous, extra={"released": cuts, "quarantine": quarantine})
-    return read_tables(spark, warehouse)
+    return loaded_tables(spark, warehouse)

@@ -52,13 +52,14 @@ def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*FEED_NAMES)
 
 
-def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The feed from CSV folders named ``extract_no=N`` holding files with a header row.
 
     ``enforceSchema=false`` makes Spark compare each file's header with the declared
     header names, so a reordered or renamed column fails instead of loading shifted
-    values. ``multi_line`` allows quoted values holding line breaks; files are then read
-    whole, one task each.
+    values. Large files are split over tasks. That needs each line to be one record: a feed
+    whose quoted values hold line breaks fails the read unless it is declared ``multi_line``,
+    and its files are then read whole, one task each.
     """
     schema = T.StructType(CSV_HEADER_SCHEMA.fields + [T.StructField(EXTRACT_COLUMN, T.IntegerType(), True)])
     raw = (
@@ -82,10 +83,10 @@ def write_feed_csv(feed: DataFrame, path: str, mode: str = "error") -> None:
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).partitionBy(EXTRACT_COLUMN).csv(path)
 
 
-def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The feed at ``path`` as typed lines, from ``parquet`` or delivered ``csv`` folders."""
+def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+    """The feed at ``path`` as typed lines, from ``parquet`` or delivered ``csv`` folders (see :func:`read_feed_csv`)."""
     if fmt == "csv":
-        return read_feed_csv(spark, path)
+        return read_feed_csv(spark, path, multi_line)
     if fmt == "parquet":
         return read_feed_parquet(spark, path)
     raise ValueError(f"unknown feed format {fmt!r}")

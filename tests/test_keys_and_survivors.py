@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from blotter.operators.keys import extend_keys, prefix_bucket, rank_keys, rank_surrogate_key
+from blotter.operators.relational import sort_by_key
 from blotter.operators.survivors import latest_line_per_report
 from blotter.schema import FEED_SCHEMA
 
@@ -78,3 +79,8 @@ def test_survivor_order(spark):
     assert got[8].status == "X2"
     assert got[9].area_name == "a"
     assert got[10].status == "same"
+
+
+def test_sorted_rows_stay_in_key_order(spark):
+    table = spark.createDataFrame([(i * 37 % 101, str(i)) for i in range(101)], "k int, v string").repartition(5)
+    assert [r["k"] for r in sort_by_key(table, "k").collect()] == list(range(101))

@@ -8,9 +8,10 @@ import tempfile
 import pytest
 
 from blotter import jobs
+from blotter.operators.cleanse import kept_lines
 from blotter.plans import load
 from blotter.schema import TABLE_ORDER, TABLE_SCHEMAS
-from blotter.sources.warehouse import read_tables
+from blotter.sources.warehouse import read_tables, write_tables
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -19,7 +20,7 @@ def test_first_load_then_rerun_of_newer_extracts_changes_nothing(spark):
     feed = jobs.read_feed(spark, folder)
     root = tempfile.mkdtemp(prefix="run-")
     first = load.first_load_lines(spark, feed.where("extract_no <= 30"), f"{root}/a")
-    assert sorted(os.listdir(f"{root}/a")) == sorted(TABLE_ORDER + ["quarantine"])
+    assert sorted(os.listdir(f"{root}/a")) == sorted(TABLE_ORDER + ["quarantine", "violations", "_complete"])
     merged = load.incremental_load(spark, feed, read_tables(spark, f"{root}/a"), f"{root}/b", 30)
     again = load.incremental_load(spark, feed, read_tables(spark, f"{root}/b"), f"{root}/c", 30)
     assert rows_of_spark(merged) == rows_of_spark(again)
@@ -28,12 +29,42 @@ def test_first_load_then_rerun_of_newer_extracts_changes_nothing(spark):
     assert first.count() <= merged.count()
 
 
-@pytest.mark.parametrize("staged", [True, False])
-def test_publish_refuses_broken_keys_and_writes_nothing(spark, staged):
+def test_broken_keys_are_recorded_and_never_read_as_a_load(spark):
     tables = {n: spark.createDataFrame([], TABLE_SCHEMAS[n]) for n in TABLE_ORDER}
-    tables["area"] = spark.createDataFrame([(1, "a"), (1, "b")], TABLE_SCHEMAS["area"])
+    tables["area"] = spark.createDataFrame([(i // 2, "a") for i in range(60)], TABLE_SCHEMAS["area"])
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "wh")
     with pytest.raises(load.LoadError):
-        load.publish(spark, tables, root, staged=staged)
-    assert not os.path.exists(os.path.join(root, "area"))
-    assert not any(n.startswith("_staging") for n in os.listdir(root)) if os.path.exists(root) else True
+        load.publish(spark, tables, root)
+    assert spark.read.parquet(f"{root}/violations").count() == 30
+    with pytest.raises(load.LoadError):
+        load.loaded_tables(spark, root)
+
+
+def test_a_load_that_stopped_half_way_is_refused(spark):
+    """All tables are there, but the load ended before its check."""
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "wh")
+    tables = {n: spark.createDataFrame([], TABLE_SCHEMAS[n]) for n in TABLE_ORDER}
+    write_tables(tables, root)
+    with pytest.raises(load.LoadError):
+        load.loaded_tables(spark, root)
+    load.publish(spark, tables, f"{root}-2")
+    assert load.loaded_tables(spark, f"{root}-2")["report"].count() == 0
+
+
+def test_merged_tables_follow_their_rules(spark):
+    """Every table after a merge has the rows that the earlier load and the newer lines call for."""
+    folder = data_dir("sf0.001")
+    previous, feed = jobs.read_snapshot(spark, folder), jobs.read_feed(spark, folder)
+    merged = load.merge_all(previous, feed, 30)
+    new = kept_lines(feed.where("extract_no > 30")).where("dr_no is not null")
+    reports = {r[0] for r in new.select("dr_no").distinct().collect()}
+    before = [r[0] for r in previous["report"].select("report_id_pk").collect()]
+    after = [r[0] for r in merged["report"].select("report_id_pk").collect()]
+    assert sorted(after) == sorted([r for r in before if r not in reports] + list(reports))
+    bridged = rows_of_spark(previous["crime_report"])
+    assert not bridged - rows_of_spark(merged["crime_report"])
+    had = {r[0] for r in bridged}
+    assert {r[0] for r in (rows_of_spark(merged["crime_report"]) - bridged)} <= reports - had
+    assert not rows_of_spark(previous["location"]) - rows_of_spark(merged["location"])
+    counts = {r["table_name"]: r["rows"] for r in jobs.merge_all(spark, folder).collect()}
+    assert counts == {n: merged[n].count() for n in TABLE_ORDER}

@@ -39,7 +39,7 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     root = os.path.join(_scratch(), "csv")
     write_feed_csv(feed, root)
     assert {"extract_no=1", "extract_no=2"} <= set(os.listdir(root))
-    back = read_feed_csv(spark, root)
+    back = read_feed_csv(spark, root, multi_line=True)
     assert back.schema == FEED_SCHEMA
     assert feed.exceptAll(back).count() == 0 and back.exceptAll(feed).count() == 0
 
@@ -49,10 +49,33 @@ def test_csv_header_must_match(spark):
     os.makedirs(root)
     with open(os.path.join(root, "part.csv"), "w") as f:
         f.write("DATE OCC,DR_NO\n01/01/2020,1\n")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="(?i)header"):
         read_feed_csv(spark, os.path.dirname(root)).collect()
 
 
+def test_one_large_csv_file_is_split_over_tasks(spark):
+    lines = [_line(dr_no=i, location=f"  {i} \"OAK\", ST ", extract_no=1, lat=0.0, lon=0.0) for i in range(3000)]
+    feed = spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1)
+    root = os.path.join(_scratch(), "csv")
+    write_feed_csv(feed, root)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = read_feed_csv(spark, root)
+        assert back.select(F.spark_partition_id()).distinct().count() > 3
+        assert back.count() == 3000 and feed.exceptAll(back).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_undeclared_line_breaks_fail_the_read(spark):
+    feed = spark.createDataFrame([_line(dr_no=1, location="a\nb", extract_no=1, lat=0.0, lon=0.0)], FEED_SCHEMA)
+    root = os.path.join(_scratch(), "csv")
+    write_feed_csv(feed, root)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_feed_csv(spark, root).collect()
+
+
 def test_repartition_write_deals_rows_evenly(spark):
     df = spark.range(0, 1003, numPartitions=5).withColumn("v", F.col("id") % 3)
     out = os.path.join(_scratch(), "dealt")
