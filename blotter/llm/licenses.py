@@ -2,7 +2,9 @@
 
 The automaton holds every run of words that occurs in any known notice. Reading a text word by word, it
 tells at each word how long the run ending there is that some notice also has. Long runs that lie in the
-same order in text and notice are chained, and the share of the notice that a chain covers is its score.
+same order in text and notice are chained, and the share of the notice that a chain covers is its score. Licences
+have relatives with nearly the same words, so a chain must hold the words that tell its licence apart, and of
+chains that overlap in the text only the one that covers most gives a label.
 """
 
 from __future__ import annotations
@@ -22,18 +24,89 @@ SCANNED = "doc_id long, n_words long, n_base long, first_word long, last_word lo
 # Phrases that name a licence by themselves, wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# How notices of common licences usually read.
+# What licences of the BSD family begin with.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
+# Whole texts of short licences, and the notices by which works name longer ones: the label, words that must stand there in one
+# piece because they tell the licence from its relatives, and the text.
 NOTICES = [
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial license"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license"),
+    ("mit", "the MIT License", "Released under the MIT License"),
+    (
+        "mit",
+        "to deal in the Software without restriction",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    ),
+    (
+        "mit",
+        "to deal in the Software without restriction",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. "
+        "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE "
+        "OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    (
+        "isc",
+        "for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("bsd", "use in source and binary forms", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("bsd", "use in source and binary forms", _BSD_CONDITIONS),
+    (
+        "bsd",
+        "may be used to endorse or promote products",
+        _BSD_CONDITIONS + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    (
+        "apache-1.1",
+        "developed by the Apache Software Foundation",
+        _BSD_CONDITIONS + " The end-user documentation included with the redistribution, if any, must include the following acknowledgment: This product includes software developed by the Apache Software Foundation",
+    ),
+    ("apache-1.1", "Version 1.1", "Licensed under the Apache License, Version 1.1"),
+    ("apache-1.1", "Apache Software License, Version 1.1", "Licensed under the Apache Software License, Version 1.1"),
+    ("apache-2", "Apache License, Version 2.0", "Licensed under the Apache License, Version 2.0"),
+    (
+        "apache-2",
+        "Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    ("cc-by", "CC BY 4.0", "Licensed under CC BY 4.0"),
+    ("cc-by-sa", "CC BY-SA", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-nd", "CC BY-ND", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc", "CC BY-NC", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc-sa", "CC BY-NC-SA", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "CC BY-NC-ND", "Licensed under CC BY-NC-ND 4.0"),
+    ("cc-by", "Creative Commons Attribution 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "Attribution-ShareAlike", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "Attribution-NoDerivatives", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc", "Attribution-NonCommercial", "This work is licensed under a Creative Commons Attribution-NonCommercial License"),
+    ("cc-by-nc", "Attribution-NonCommercial", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc-sa", "NonCommercial-ShareAlike", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "NonCommercial-NoDerivatives", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("gpl", "GNU General Public License", "This work is licensed under the GNU General Public License, version 3"),
+    ("lgpl", "GNU Lesser General Public License", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("agpl", "GNU Affero General Public License", "This work is licensed under the GNU Affero General Public License, version 3"),
+    (
+        "gpl",
+        "GNU General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    ),
+    (
+        "lgpl",
+        "GNU Lesser General Public License",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ),
+    (
+        "agpl",
+        "GNU Affero General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
+    ("mpl-2", "Mozilla Public License", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 
 # A run counts from this many words on; runs of one chain lie at most so many words apart; a chain names its licence from this share on.
@@ -43,11 +116,22 @@ SHORTEST_RUN, WIDEST_GAP, LEAST_SHARE = 3, 6, 0.6
 _FOLDED = bytes(b | 0x20 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
+def folded(text: str) -> list[str]:
+    """The words of a notice, as they are found in texts."""
+    return text.encode().translate(_FOLDED).decode().split()
+
+
 class NoticeAutomaton:
     """Suffix automaton of several word sequences. State 0 is the empty run."""
 
-    def __init__(self, notices: list[tuple[str, str]], phrases: dict[str, str]):
-        self.notices = [(label, text.split()) for label, text in notices]
+    def __init__(self, notices: list[tuple[str, str, str]], phrases: dict[str, str]):
+        self.notices = [(label, folded(text)) for label, _, text in notices]
+        # Where the words that tell it apart begin and end in each notice.
+        self.telling = []
+        for (_, words), (_, telling, _) in zip(self.notices, notices):
+            own = folded(telling)
+            at = next(i for i in range(len(words)) if words[i : i + len(own)] == own)
+            self.telling.append((at, at + len(own) - 1))
         self.phrases = [(label, text.split()) for text, label in phrases.items()]
         sequences = [words for _, words in self.notices + self.phrases]
         self.codes = {w.encode(): i for i, w in enumerate(dict.fromkeys(w for s in sequences for w in s), 1)}
@@ -66,7 +150,10 @@ class NoticeAutomaton:
             ends[self.link[state]] |= ends[state]
         known = len(self.notices)
         # Where each run occurs in the notices, and which phrases each run can end with.
-        self.places = [sorted(x for x in ends[s] if x[0] < known) for s in range(len(self.next))]
+        self.places: list[dict[int, list[int]]] = [{} for _ in self.next]
+        for state, own in enumerate(self.places):
+            for k, place in sorted(x for x in ends[state] if x[0] < known):
+                own.setdefault(k, []).append(place)
         self.closes: list[list[tuple[str, int]]] = [[] for _ in self.next]
         for label, words in self.phrases:
             whole = 0
@@ -120,7 +207,7 @@ class NoticeAutomaton:
             yield i, state, length
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
-        """Start and label of every phrase, and the best share of a notice covered for each label."""
+        """Start and label of every phrase, and the best share of a notice covered for each label that no better one overlaps."""
         codes = np.fromiter(map(self.codes.get, words, _ZEROS), np.int32, len(words))
         pairs = np.flatnonzero(self.follows[codes[:-1], codes[1:]])
         phrases, matches = [], []
@@ -131,24 +218,48 @@ class NoticeAutomaton:
                 first, run = int(part[0]), codes[part[0] : part[-1] + 2].tolist()
                 before = (0, 0, 0)
                 for i, state, length in [*self.runs(run), (len(run), 0, 0)]:
-                    if before[2] >= max(SHORTEST_RUN, length):  # the longest that this run gets
+                    # The longest that this run gets in one of its notices at least.
+                    if before[2] >= SHORTEST_RUN and (length <= before[2] or len(self.places[state]) < len(self.places[before[1]])):
                         matches.append((first + before[0], *before[1:]))
                     phrases += [(first + i + 1 - n, label) for label, n in self.closes[state] if n <= length]
                     before = i, state, length
-        return phrases, self._chains(matches)
+        return phrases, self._labels(self._chains(matches))
+
+    def _chains(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, float, int, int, str]]:
+        """Chains of matches, each with the words it covers, their share of the notice, its start and end in the text, and the label."""
+        done, chains = [], {}
+
+        def close(k: int) -> None:
+            start, end, _, covered, told = chains[k]
+            label, notice = self.notices[k]
+            if told:
+                done.append((covered, covered / len(notice), start, end, label))
 
-    def _chains(self, matches: list[tuple[int, int, int]]) -> dict[str, float]:
-        """Chains of matches by notice, each going on from the chain that ended last before it."""
-        best: dict[str, float] = {}
-        open_chains: dict[int, tuple[int, int, int]] = {}
         for end, state, length in matches:
-            for k, place in self.places[state]:
-                label, notice = self.notices[k]
-                text_end, notice_end, covered = open_chains.get(k, (-1, -1, 0))
-                follows = covered and 0 < place - notice_end and end - length - text_end <= WIDEST_GAP
-                covered = min(covered + min(length, place - notice_end), len(notice)) if follows else length
-                open_chains[k] = end, place, covered
-                best[label] = max(best.get(label, 0.0), covered / len(notice))
+            for k, places in self.places[state].items():
+                first, last = self.telling[k]
+                start, text_end, notice_end, covered, told = chains.get(k, (0, -1, -1, 0, False))
+                place = next((p for p in places if p > notice_end), None)
+                if covered and place is not None and end - length - text_end <= WIDEST_GAP:
+                    covered += min(length, place - notice_end, end - text_end)
+                else:
+                    if covered:
+                        close(k)
+                    place, start, covered, told = places[0], end - length + 1, length, False
+                chains[k] = start, end, place, covered, told or place - length < first and last <= place
+        for k in chains:
+            close(k)
+        return done
+
+    @staticmethod
+    def _labels(chains: list[tuple[int, float, int, int, str]]) -> dict[str, float]:
+        """The largest share for each label, from chains that overlap none that covers more; of equals, the first notice counts."""
+        best: dict[str, float] = {}
+        taken = np.zeros(max((c[3] for c in chains), default=-1) + 1, bool)
+        for _, share, start, end, label in sorted(chains, key=lambda c: (-c[0], -c[1])):
+            if not taken[start : end + 1].any():
+                taken[start : end + 1] = True
+                best[label] = max(best.get(label, 0.0), share)
         return best
 
 
@@ -174,7 +285,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence phrases and notices in each text: where phrases stand, which licences are named and how surely.
 
     Words are runs of ASCII letters and digits and of all characters beyond ASCII; capitals A to Z count as small.
-    ``score`` is 1 if a phrase stands in the text, else the largest share of a notice that it has. One row per row
+    ``score`` is 1 if a phrase stands in the text, else the largest share that it has of a notice, with the words that tell it apart. One row per row
     of ``docs``; a null text counts as empty. Other columns are not looked at.
     """
     ship_package(docs.sparkSession)

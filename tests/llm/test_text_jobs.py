@@ -143,6 +143,60 @@ def test_licence_phrases_and_notices(spark):
     assert (found[3]["n_words"], found[3]["first_word"], found[3]["labels"]) == (0, None, "")
 
 
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "cc-by-nc-sa"),
+        ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "lgpl"),
+        ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation", "agpl"),
+        ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", "gpl"),
+        ("Licensed under the Apache License, Version 1.1", "apache-1.1"),
+        ("Licensed under the Apache License, Version 2.0", "apache-2"),
+        ("Licensed under the Apache License, Version 1.0", ""),
+        (licenses._BSD_CONDITIONS, "bsd"),
+        (licenses.NOTICES[2][2].replace("free of charge, ", ""), "mit"),
+        ("the terms of the license as published in the following conditions", ""),
+    ],
+)
+def test_relatives_of_a_licence_are_told_apart(text, label):
+    automaton = licenses.known_notices()
+    for around in ("", "some words before and after "):
+        shares = automaton.scan([w.encode() for w in licenses.folded(around + text + " " + around)])[1]
+        assert ",".join(sorted(k for k, share in shares.items() if share >= licenses.LEAST_SHARE)) == label
+
+
+def test_two_notices_in_one_text_give_two_labels():
+    text = " ".join(next(t for k, _, t in licenses.NOTICES if k == label) + " and then other words" for label in ("gpl", "isc", "gpl"))
+    assert set(licenses.known_notices().scan([w.encode() for w in licenses.folded(text)])[1]) == {"gpl", "isc"}
+
+
+def test_runs_and_phrases_match_brute_force():
+    r = random.Random(9)
+    for _ in range(60):
+        notices = [(str(k), "a", "a " + " ".join(r.choices("abcd", k=9))) for k in range(3)]
+        phrases = {" ".join(r.choices("abcd", k=3)): str(k) for k in range(3)}
+        automaton = licenses.NoticeAutomaton(notices, phrases)
+        known = [f" {t} " for t in [*(n[2] for n in notices), *phrases]]
+        words = r.choices("abcde", k=40)
+        for i, _, length in automaton.runs([automaton.codes.get(w.encode(), 0) for w in words]):
+            assert length == max(n for n in range(i + 2) if n == 0 or any(f" {' '.join(words[i + 1 - n : i + 1])} " in t for t in known))
+        places = sorted((i, label) for i in range(40) for phrase, label in phrases.items() if words[i : i + 3] == phrase.split())
+        assert sorted(automaton.scan([w.encode() for w in words])[0]) == places
+
+
+def test_kept_count_trees_give_the_same_counts(docs):
+    texts = docs.where("doc_id <> 50")
+    edits = texts.selectExpr("doc_id", "text", "array(struct(7L as at, 4L as removed, 'new words' as inserted), struct(0L as at, 1L as removed, '' as inserted), null) as edits")
+    kept = token_counts.count_tokens(texts)
+    anew = {tuple(r) for r in token_counts.recount_tokens(edits).collect()}
+    again = edits.where("doc_id is not null").join(kept.drop("n_tokens"), "doc_id")
+    assert {tuple(r) for r in token_counts.recount_tokens(again).collect()} == {r for r in anew if r[0] is not None}
+    assert {r["doc_id"]: r["n_tokens"] for r in kept.collect()} == {r[0]: r[1] for r in anew}
+
+
 def test_texts_without_letters_have_no_language(docs):
     found = {r["doc_id"]: r["lang_pred"] for r in language.predict_language(docs).collect()}
     assert [found[k] for k in (60, 61, 62, 63)] == ["und"] * 4 and found[20] == "en"
