@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.cleanse import cleanse_columns, kept_lines, quarantined_lines
 from blotter.operators.constraints import check_foreign_key, check_primary_key
-from blotter.operators.keys import extend_keys, prefix_bucket
+from blotter.operators.keys import extend_keys
 from blotter.operators.merge import insert_missing, upsert
 from blotter.operators.normalize import (
     attach_location_key,
@@ -60,7 +60,7 @@ def first_load_tables(kept: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]
 
 
 def merged_tables(
-    previous: Mapping[str, DataFrame], new_lines: DataFrame, check: bool = True, lazy_keys: bool = False
+    previous: Mapping[str, DataFrame], new_lines: DataFrame, check: bool = True
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """``previous`` with quarantine-free ``new_lines`` merged in, parents before children.
 
@@ -68,8 +68,6 @@ def merged_tables(
     keys after the largest existing one; reports are upserted from their surviving lines;
     bridge rows are added only for reports that have none. ``check`` re-verifies that each
     merge source holds every key once (they do by construction: one row per code or report).
-    ``lazy_keys`` numbers new addresses with prefix buckets instead of sampled ranges: no
-    extra jobs, for merges of one extract at a time.
     """
     survivors = latest_line_per_report(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
     codes = stored(resolve_code_conflicts(new_lines), "codes")
@@ -77,13 +75,7 @@ def merged_tables(
     for name, t in CODE_TABLES.items():
         out[name] = upsert(previous[name], code_table(codes, t), [t.key], check=check)
     names = new_lines.select(cleanse_columns()["location_name"].alias("location_name"))
-    fresh = extend_keys(
-        previous["location"],
-        names,
-        "location_name",
-        "location_id_pk",
-        bucket_by=prefix_bucket("location_name") if lazy_keys else None,
-    )
+    fresh = extend_keys(previous["location"], names, "location_name", "location_id_pk")
     out["location"] = previous["location"].unionByName(fresh.select(*previous["location"].columns))
     source = attach_location_key(report_rows(survivors), out["location"])
     out["report"] = upsert(previous["report"], source, ["report_id_pk"], check=check)

@@ -1,64 +1,104 @@
 """The warehouse maintained from the feed stream, one extract per micro-batch.
 
-Each extract is merged into the tables so far exactly as an incremental load merges
-newer extracts (quarantine, code upserts, new address keys after the largest one,
-report upserts, insert-only bridge). The eight merged tables are written as a new
-version folder ``<warehouse>/v<N>`` and the extract is then marked applied under
-``_applied``. A replayed micro-batch rebuilds its version from the last version before
-it and overwrites it, so a restarted run ends with exactly the tables of an
-uninterrupted run. Earlier versions are kept and stay readable.
+Each extract is merged exactly as an incremental load merges newer extracts (quarantine,
+code upserts, new address keys after the largest one, report upserts, insert-only
+bridge), but only what it changes is written: its rows of each table go to
+``<warehouse>/<table>/extract_no=N``. Of a code or report the newest extract's row
+counts; of a report's offences, those of the first extract that has any. So writing an
+extract costs in proportion to the extract, however large the warehouse is; of earlier
+rows only the locations are read, to tell new addresses from known ones.
+
+An extract counts once it is marked under ``_applied``. A replayed micro-batch writes its
+own folders again, so a restarted run ends with exactly the tables of an uninterrupted run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from blotter.operators.cleanse import kept_lines, quarantined_lines
-from blotter.plans.load import merged_tables
-from blotter.schema import TABLE_ORDER, TABLE_SCHEMAS
-from blotter.sources.warehouse import read_tables, write_tables
+from blotter.operators.cleanse import cleanse_columns, kept_lines, quarantined_lines
+from blotter.operators.keys import extend_keys, prefix_bucket
+from blotter.operators.normalize import attach_location_key, bridge_crime_report, code_table, report_rows, resolve_code_conflicts
+from blotter.operators.survivors import latest_line_per_report
+from blotter.schema import CODE_TABLES, PRIMARY_KEYS, TABLE_ORDER, TABLE_SCHEMAS
+from blotter.session import stored
+from blotter.sources.warehouse import conform_columns, run_jobs, table_path
 from blotter.streaming.extracts import read_state, run_available
 
 
+def newest_rows(changes: DataFrame, key: str) -> DataFrame:
+    """Of each ``key`` the row of its newest extract; reduced per task before the shuffle."""
+    columns = [c for c in changes.columns if c != "extract_no"]
+    newest = changes.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), "extract_no").alias("_row"))
+    return newest.select("_row.*")
+
+
+def first_pairs(changes: DataFrame) -> DataFrame:
+    """The offences that each report had in the first extract with any of them."""
+    first = F.min("extract_no").over(Window.partitionBy("report_id_fk"))
+    return changes.withColumn("_first", first).where(F.col("extract_no") == F.col("_first")).drop("_first", "extract_no")
+
+
 class StreamedWarehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._applied: list[int] | None = None
-
-    def version_path(self, extract_no: int) -> str:
-        return f"{self.location}/v{extract_no:06d}"
 
     def applied(self) -> list[int]:
-        """Extracts applied so far; read from the durable marks once per run, then kept current."""
-        if self._applied is None:
-            marks = read_state(self.spark, f"{self.location}/_applied")
-            self._applied = [] if marks is None else sorted(r[0] for r in marks.select("extract_no").distinct().collect())
-        return self._applied
+        """Extracts applied so far, from their durable marks."""
+        marks = read_state(self.spark, f"{self.location}/_applied")
+        return [] if marks is None else sorted(r[0] for r in marks.select("extract_no").distinct().collect())
 
-    def empty_tables(self) -> dict[str, DataFrame]:
-        return {n: self.spark.createDataFrame([], TABLE_SCHEMAS[n]) for n in TABLE_ORDER}
+    def changes(self, name: str, extracts: list[int]) -> DataFrame:
+        """What ``extracts`` wrote to table ``name``, with ``extract_no``; other extracts' folders aren't read."""
+        schema = T.StructType([*TABLE_SCHEMAS[name].fields, T.StructField("extract_no", T.IntegerType())])
+        if not extracts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(table_path(self.location, name)).where(F.col("extract_no").isin(extracts))
 
-    def tables(self, before: int | None = None) -> dict[str, DataFrame]:
-        """The tables after the last applied extract (before ``before`` when given)."""
-        done = [n for n in self.applied() if before is None or n < before]
-        return read_tables(self.spark, self.version_path(done[-1])) if done else self.empty_tables()
+    def tables(self) -> dict[str, DataFrame]:
+        """The eight tables after the last applied extract."""
+        done = self.applied()
+        out = {n: newest_rows(self.changes(n, done), PRIMARY_KEYS[n][0]) for n in [*CODE_TABLES, "report"]}
+        out["location"] = self.changes("location", done).drop("extract_no")
+        out["crime_report"] = first_pairs(self.changes("crime_report", done))
+        return {n: conform_columns(n, out[n]) for n in TABLE_ORDER}
+
+    def write(self, tables: Mapping[str, DataFrame], extract_no: int) -> None:
+        """Write rows of an extract, the tables at the same time."""
+        paths = {n: f"{table_path(self.location, n)}/extract_no={extract_no}" for n in tables}
+        run_jobs([lambda n=n: tables[n].write.mode("overwrite").parquet(paths[n]) for n in tables])
 
     def apply(self, lines: DataFrame, extract_no: int) -> None:
-        previous = self.tables(before=extract_no)
+        """Write what the extract adds to each table or changes in it."""
+        earlier = self.changes("location", [n for n in self.applied() if n < extract_no]).drop("extract_no")
         kept = kept_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        merged, survivors = merged_tables(previous, kept, check=False, lazy_keys=True)
+        survivors = latest_line_per_report(kept).persist(StorageLevel.MEMORY_AND_DISK)
+        names = kept.select(cleanse_columns()["location_name"].alias("location_name"))
+        # The extract's few names are what gets broadcast or shuffled, not all known ones.
+        known = earlier.join(names.distinct(), "location_name", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        # New keys follow the largest one given so far, whether or not this extract names its address.
+        largest = earlier.agg(F.max("location_id_pk").alias("location_id_pk")).withColumn("location_name", F.lit(None).cast("string"))
         try:
-            target = self.version_path(extract_no)
-            write_tables({**merged, "quarantine": quarantined_lines(lines)}, target)
+            fresh = extend_keys(known.unionByName(largest), names, "location_name", "location_id_pk", bucket_by=prefix_bucket("location_name"))
+            first = {
+                "location": conform_columns("location", fresh),
+                "crime_report": conform_columns("crime_report", bridge_crime_report(survivors, kept)),
+                "quarantine": quarantined_lines(lines),
+            }
+            codes, _ = run_jobs([lambda: stored(resolve_code_conflicts(kept), "codes"), lambda: self.write(first, extract_no)])
+            added = self.changes("location", [extract_no]).drop("extract_no")
+            rows = {n: code_table(codes, t) for n, t in CODE_TABLES.items()}
+            rows["report"] = attach_location_key(report_rows(survivors), known.unionByName(added))
+            self.write({n: conform_columns(n, df) for n, df in rows.items()}, extract_no)
         finally:
-            survivors.unpersist()
-            kept.unpersist()
-        done = self.applied()
-        if extract_no not in done:
-            done.append(extract_no)
-            done.sort()
+            for df in (known, survivors, kept):
+                df.unpersist()
 
 
 def streaming_load(spark: SparkSession, extracts_root: str, warehouse: str) -> dict[str, DataFrame]:

@@ -12,7 +12,7 @@ from blotter.plans import load
 from blotter.schema import FEED_SCHEMA, TABLE_ORDER
 from blotter.streaming.area_counts import AreaDayCounts, streaming_area_counts
 from blotter.streaming.bridge import streaming_bridge
-from blotter.streaming.load import streaming_load
+from blotter.streaming.load import StreamedWarehouse, streaming_load
 from tests.conftest import rows_of_spark
 
 # Made-up lines: (extract, report, reported day, area, address, offence slots).
@@ -93,6 +93,21 @@ def test_streamed_load_restart_equals_uninterrupted_and_batch_merges(spark):
     assert rows_of_spark(bridge) == rows_of_spark(full["crime_report"])
 
 
+def test_streamed_load_writes_only_what_an_extract_changes(spark):
+    feed, root = _feed(spark), tempfile.mkdtemp(prefix="run-")
+    _write_extracts(feed, f"{root}/in", [1, 2, 3, 4])
+    before = {n: rows_of_spark(df) for n, df in streaming_load(spark, f"{root}/in", f"{root}/wh").items()}
+    warehouse = StreamedWarehouse(spark, f"{root}/wh")
+    written = {n: warehouse.changes(n, [4]).drop("extract_no") for n in TABLE_ORDER}
+    assert {r.report_id_pk for r in written["report"].collect()} == {4, 8}
+    assert [r.area_id_pk for r in written["area"].orderBy("area_id_pk").collect()] == [2, 4]
+    # Both lines of extract 4 name an address that was known.
+    assert written["location"].isEmpty()
+    # An extract that stopped before its mark was written is not part of the tables.
+    warehouse.apply(feed.where("extract_no = 2").withColumn("extract_no", F.lit(5)).withColumn("area", F.lit(77)), 5)
+    assert {n: rows_of_spark(df) for n, df in warehouse.tables().items()} == before
+
+
 def test_extracts_in_several_files_and_any_order_of_arrival(spark):
     feed = _feed(spark)
     one, many = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
