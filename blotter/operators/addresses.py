@@ -10,6 +10,8 @@ from blotter.functions.columns import normalize_address
 
 # Largest edit distance of a near-duplicate pair.
 MAX_EDITS = 2
+# About so many variants are sorted in one task, however many names there are.
+VARIANTS_PER_TASK = 1_000_000
 
 
 def address_names(feed: DataFrame) -> DataFrame:
@@ -77,26 +79,32 @@ def near_duplicate_addresses(feed: DataFrame, max_edits: int = MAX_EDITS) -> Dat
         .withColumn("token", leading_token(F.col("location_name")))
     )
     shared = names.groupBy("token").count().where(F.col("count") > 1).select("token")
-    # Variant rows cross one shuffle, into a window per (token, variant) key that keeps
+    expanded = names.join(shared, "token", "left_semi").select("location_name")
+    length = F.char_length("location_name")
+    variants = expanded.agg(F.sum(length * (length + 1) / 2 + 1)).first()[0] or 0
+    tasks = int(variants // VARIANTS_PER_TASK) + 1
+    # Variant rows cross one shuffle, into a window per key of token and variant that keeps
     # only keys held by two different names. Most keys belong to a single name, so the
-    # rows that meet are few; they are checkpointed and self-joined from there.
-    per_key = Window.partitionBy("token", "variant")
+    # rows that meet are few; they are checkpointed and self-joined from there. A key is a
+    # hash: two that fall together only add a candidate.
+    per_key = Window.partitionBy("key")
     meeting = (
-        deletion_variants(names.join(shared, "token", "left_semi"))
-        .select("token", "variant", "location_name")
+        deletion_variants(expanded)
+        .select(F.xxhash64(leading_token(F.col("location_name")), "variant").alias("key"), "location_name")
+        .repartition(tasks, "key")
         .withColumn("_lo", F.min("location_name").over(per_key))
         .withColumn("_hi", F.max("location_name").over(per_key))
         .where(F.col("_lo") < F.col("_hi"))
-        .select("token", "variant", "location_name")
+        .select("key", "location_name")
         .checkpoint(eager=True)
     )
-    a = meeting.select(F.col("location_name").alias("name_a"), "token", "variant")
-    b = meeting.select(F.col("location_name").alias("name_b"), "token", "variant")
+    a = meeting.select(F.col("location_name").alias("name_a"), "key")
+    b = meeting.select(F.col("location_name").alias("name_b"), "key")
     # Pinned to a sort-merge join: both sides grow with the data and the planner
     # underestimates exploded rows; adaptive execution splits a skewed key.
     candidates = (
-        a.join(b.hint("merge"), ["token", "variant"])
-        .where(F.col("name_a") < F.col("name_b"))
+        a.join(b.hint("merge"), "key")
+        .where((F.col("name_a") < F.col("name_b")) & (leading_token(F.col("name_a")) == leading_token(F.col("name_b"))))
         .select("name_a", "name_b")
         .distinct()
     )
