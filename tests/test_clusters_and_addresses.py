@@ -86,6 +86,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == want
 
 
+def test_variants_are_sorted_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    from blotter.operators import addresses
+
+    streets = [f"{n} {street} ST" for n in range(40) for street in ("MAIN", "MAIM", "OAKWOOD", "OAKWODO")]
+    rows = [tuple(s if f.name == "location" else None for f in FEED_SCHEMA.fields) for s in streets]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    tasks, repartition = [], type(feed).repartition
+    monkeypatch.setattr(type(feed), "repartition", lambda df, n, *cols: tasks.append(n) or repartition(df, n, *cols))
+    whole = sorted(map(tuple, near_duplicate_addresses(feed).collect()))
+    monkeypatch.setattr(addresses, "VARIANTS_PER_TASK", 1000)
+    assert sorted(map(tuple, near_duplicate_addresses(feed).collect())) == whole and len(whole) == 80
+    assert tasks[0] == 1 and tasks[1] > 10
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(11)
     nodes = [f"n{i:03d}" for i in range(80)]
