@@ -127,6 +127,17 @@ def test_components_match_union_find(spark):
     assert connected_components(node_df, edge_df.where(F.lit(False))).where("node != label").count() == 0
 
 
+def test_packed_points_give_the_sums_of_single_ones():
+    import pandas as pd
+
+    from blotter.operators.clusters import _packing, _round_partials
+
+    points = pd.DataFrame({"lat": [0.1, 0.9, 1.2], "lon": [0.0, 1.0, 1.1]})
+    ids, centres = np.array([1, 2]), np.array([[0.0, 0.0], [1.0, 1.0]])
+    single = next(_round_partials(ids, centres)(iter([points])))
+    assert single.equals(next(_round_partials(ids, centres, packed=True)(_packing()(iter([points])))))
+
+
 def test_round_step_needs_nothing_of_this_package_on_workers():
     import subprocess
     import sys
