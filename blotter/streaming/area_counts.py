@@ -22,6 +22,7 @@ from blotter.streaming.extracts import read_state, run_available
 
 # Days a line may lag the newest reported day of earlier extracts and still count.
 WATERMARK_DELAY_DAYS = 35
+COUNTS = "area int, rpt_day date, lines bigint"
 
 
 class AreaDayCounts:
@@ -34,7 +35,7 @@ class AreaDayCounts:
         self._newest: dict[int, object] | None = None
 
     def _counts(self) -> DataFrame | None:
-        return read_state(self.spark, f"{self.state}/counts")
+        return read_state(self.spark, f"{self.state}/counts", f"{COUNTS}, extract_no int")
 
     def newest_days(self) -> dict[int, object]:
         """Newest accepted day per applied extract; read from the counts once per run."""
@@ -54,24 +55,20 @@ class AreaDayCounts:
         mark = self.watermark(extract_no)
         on_time = F.lit(True) if mark is None else F.col("rpt_day") >= F.lit(mark)
         late = dated.where(~on_time).drop("rpt_day", "extract_no")
-        accepted = (
-            dated.where(on_time).groupBy("area", "rpt_day").agg(F.count(F.lit(1)).alias("lines")).persist()
+        accepted = dated.where(on_time).groupBy("area", "rpt_day").agg(F.count(F.lit(1)).alias("lines"))
+        counts = f"{self.state}/counts/extract_no={extract_no}"
+        run_jobs(
+            [
+                lambda: late.write.mode("overwrite").parquet(f"{self.state}/late/extract_no={extract_no}"),
+                lambda: accepted.write.mode("overwrite").parquet(counts),
+            ]
         )
-        try:
-            run_jobs(
-                [
-                    lambda: late.write.mode("overwrite").parquet(f"{self.state}/late/extract_no={extract_no}"),
-                    lambda: accepted.write.mode("overwrite").parquet(f"{self.state}/counts/extract_no={extract_no}"),
-                ]
-            )
-            self.newest_days()[extract_no] = accepted.agg(F.max("rpt_day")).first()[0]
-        finally:
-            accepted.unpersist()
+        self.newest_days()[extract_no] = self.spark.read.schema(COUNTS).parquet(counts).agg(F.max("rpt_day")).first()[0]
 
     def result(self) -> DataFrame:
         counts = self._counts()
         if counts is None:
-            return self.spark.createDataFrame([], "area int, rpt_day date, lines bigint")
+            return self.spark.createDataFrame([], COUNTS)
         return counts.groupBy("area", "rpt_day").agg(F.sum("lines").cast("long").alias("lines"))
 
     def late_lines(self) -> DataFrame:

@@ -1,16 +1,16 @@
 """The report-to-offence bridge maintained from the feed stream, insert-only.
 
 For extract n the candidates are the bridge of that extract's quarantine-free lines
-alone. A report's offences are inserted by the first extract whose candidates include
+alone. A report's offences are those of the first extract whose candidates include
 it and never change afterwards, as the warehouse merge does when it matches on the
-report alone. Inserted pairs are written per extract
-(``<state>/pairs/extract_no=N``), so a replayed micro-batch rewrites only its own
-folder, and the bridge is the union of all folders.
+report alone. Candidates are written per extract (``<state>/pairs/extract_no=N``), so a
+replayed micro-batch rewrites only its own folder, and an extract costs in proportion to
+its lines; the first extract of each report is picked when the bridge is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.cleanse import kept_lines
@@ -19,28 +19,28 @@ from blotter.operators.survivors import latest_line_per_report
 from blotter.streaming.extracts import read_state, run_available
 
 
+PAIRS = "report_id_fk bigint, crime_id_fk int"
+
+
+def first_pairs(changes: DataFrame) -> DataFrame:
+    """The offences that each report had in the first extract with any of them."""
+    first = F.min("extract_no").over(Window.partitionBy("report_id_fk"))
+    return changes.withColumn("_first", first).where(F.col("extract_no") == F.col("_first")).drop("_first", "extract_no")
+
+
 class StreamedBridge:
     def __init__(self, spark: SparkSession, state: str):
         self.spark = spark
         self.state = state.rstrip("/")
 
-    def pairs(self) -> DataFrame | None:
-        return read_state(self.spark, f"{self.state}/pairs")
-
     def apply(self, lines: DataFrame, extract_no: int) -> None:
         kept = kept_lines(lines)
         candidates = bridge_crime_report(latest_line_per_report(kept), kept)
-        earlier = self.pairs()
-        if earlier is not None:
-            known = earlier.where(F.col("extract_no") < extract_no).select("report_id_fk").distinct()
-            candidates = candidates.join(known, "report_id_fk", "left_anti")
         candidates.write.mode("overwrite").parquet(f"{self.state}/pairs/extract_no={extract_no}")
 
     def result(self) -> DataFrame:
-        pairs = self.pairs()
-        if pairs is None:
-            return self.spark.createDataFrame([], "report_id_fk bigint, crime_id_fk int")
-        return pairs.select("report_id_fk", "crime_id_fk")
+        pairs = read_state(self.spark, f"{self.state}/pairs", f"{PAIRS}, extract_no int")
+        return self.spark.createDataFrame([], PAIRS) if pairs is None else first_pairs(pairs)
 
 
 def streaming_bridge(spark: SparkSession, extracts_root: str, state: str) -> DataFrame:

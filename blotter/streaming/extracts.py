@@ -1,8 +1,9 @@
 """The feed as a stream of extracts.
 
-Extracts arrive as folders ``extract_no=N`` under one root, each in any number of files. The stream tells which
-extracts have new files; an extract is then applied whole, from its folder, after all extracts with smaller
-numbers. Which files were applied is recorded under ``<state>/_applied``, so that an extract is applied once
+Extracts arrive as folders ``extract_no=N`` under one root, each in any number of files, in any order. Each new file
+starts a micro-batch, and each micro-batch applies one extract whole, from its folder: the first in order of number that
+isn't applied as it is now. There are at least as many new files as such extracts, so the last file finds all applied.
+Which files were applied is recorded under ``<state>/_applied``, so that an extract is applied once
 however many files announce it. New files for an extract older than the newest applied one are an error: what
 follows it would have to be built again.
 """
@@ -23,10 +24,10 @@ from blotter.schema import FEED_SCHEMA
 _NO_FILES = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet files under ``path``; None if nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() in _NO_FILES:
             return None
@@ -55,27 +56,33 @@ class AppliedExtracts:
         self.spark, self.root, self.handler = spark, root, handler
         self.marks = f"{state.rstrip('/')}/_applied"
         self.applied = defaultdict(set)
-        marks = read_state(spark, self.marks)
-        for row in [] if marks is None else marks.select("extract_no", "file").collect():
+        marks = read_state(spark, self.marks, "file string, extract_no int")
+        for row in [] if marks is None else marks.collect():
             self.applied[row["extract_no"]].add(row["file"])
+        self.feed: DataFrame | None = None
+        self.waiting: dict[int, set[str]] = {}
 
-    def catch_up(self, extract_no: int) -> None:
-        """Apply ``extract_no`` and every earlier extract that isn't applied as it is now."""
-        feed = self.spark.read.schema(FEED_SCHEMA).parquet(self.root)
-        files = extract_files(feed)
-        for n in sorted(n for n in files if n <= extract_no and files[n] != self.applied.get(n)):
-            newest = max(self.applied, default=n)
-            if newest > n:
-                raise ValueError(f"extract {n} has new files, but extract {newest} is already applied")
-            self.handler(feed.where(F.col("extract_no") == n), n)
-            mark = self.spark.createDataFrame([(f,) for f in sorted(files[n])], "file string").coalesce(1)
-            mark.write.mode("overwrite").parquet(f"{self.marks}/extract_no={n}")
-            self.applied[n] = files[n]
+    def look(self) -> None:
+        """List the extracts that aren't applied as they are now."""
+        self.feed = self.spark.read.schema(FEED_SCHEMA).parquet(self.root)
+        files = extract_files(self.feed)
+        self.waiting = {n: files[n] for n in sorted(files) if files[n] != self.applied.get(n)}
 
     def run(self, batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("extract_no")).first()[0]
-        if newest is not None:
-            self.catch_up(newest)
+        """Apply the next extract; the folders are listed again only when all extracts seen so far are applied."""
+        if not self.waiting:
+            self.look()
+        if not self.waiting:
+            return
+        n = next(iter(self.waiting))
+        newest = max(self.applied, default=n)
+        if newest > n:
+            raise ValueError(f"extract {n} has new files, but extract {newest} is already applied")
+        self.handler(self.feed.where(F.col("extract_no") == n), n)
+        files = self.waiting.pop(n)
+        mark = self.spark.range(1, numPartitions=1).select(F.explode(F.array(*[F.lit(f) for f in sorted(files)])).alias("file"))
+        mark.write.mode("overwrite").parquet(f"{self.marks}/extract_no={n}")
+        self.applied[n] = files
 
 
 def run_available(spark: SparkSession, root: str, handler: Callable[[DataFrame, int], None], state: str) -> None:

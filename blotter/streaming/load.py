@@ -16,8 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +27,7 @@ from blotter.operators.survivors import latest_line_per_report
 from blotter.schema import CODE_TABLES, PRIMARY_KEYS, TABLE_ORDER, TABLE_SCHEMAS
 from blotter.session import stored
 from blotter.sources.warehouse import conform_columns, run_jobs, table_path
+from blotter.streaming.bridge import first_pairs
 from blotter.streaming.extracts import read_state, run_available
 
 
@@ -38,20 +38,15 @@ def newest_rows(changes: DataFrame, key: str) -> DataFrame:
     return newest.select("_row.*")
 
 
-def first_pairs(changes: DataFrame) -> DataFrame:
-    """The offences that each report had in the first extract with any of them."""
-    first = F.min("extract_no").over(Window.partitionBy("report_id_fk"))
-    return changes.withColumn("_first", first).where(F.col("extract_no") == F.col("_first")).drop("_first", "extract_no")
-
-
 class StreamedWarehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._done: set[int] | None = None
 
     def applied(self) -> list[int]:
         """Extracts applied so far, from their durable marks."""
-        marks = read_state(self.spark, f"{self.location}/_applied")
+        marks = read_state(self.spark, f"{self.location}/_applied", "extract_no int")
         return [] if marks is None else sorted(r[0] for r in marks.select("extract_no").distinct().collect())
 
     def changes(self, name: str, extracts: list[int]) -> DataFrame:
@@ -74,31 +69,43 @@ class StreamedWarehouse:
         paths = {n: f"{table_path(self.location, n)}/extract_no={extract_no}" for n in tables}
         run_jobs([lambda n=n: tables[n].write.mode("overwrite").parquet(paths[n]) for n in tables])
 
+    def written(self, name: str, extract_no: int) -> DataFrame:
+        """What one extract wrote to table ``name``, from its own folder."""
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{table_path(self.location, name)}/extract_no={extract_no}")
+
     def apply(self, lines: DataFrame, extract_no: int) -> None:
         """Write what the extract adds to each table or changes in it."""
-        earlier = self.changes("location", [n for n in self.applied() if n < extract_no]).drop("extract_no")
-        kept = kept_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        survivors = latest_line_per_report(kept).persist(StorageLevel.MEMORY_AND_DISK)
-        names = kept.select(cleanse_columns()["location_name"].alias("location_name"))
-        # The extract's few names are what gets broadcast or shuffled, not all known ones.
-        known = earlier.join(names.distinct(), "location_name", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        # New keys follow the largest one given so far, whether or not this extract names its address.
-        largest = earlier.agg(F.max("location_id_pk").alias("location_id_pk")).withColumn("location_name", F.lit(None).cast("string"))
-        try:
+        # The marks are read once; after that, an extract is only applied when the one before it is marked.
+        self._done = set(self.applied()) if self._done is None else self._done
+        earlier = self.changes("location", sorted(n for n in self._done if n < extract_no)).drop("extract_no")
+        kept = kept_lines(lines)
+
+        def add_locations() -> DataFrame:
+            """Write the new addresses; returns the known ones that the extract names."""
+            names = kept.select(cleanse_columns()["location_name"].alias("location_name"))
+            # The extract's few names are what gets broadcast or shuffled, not all known ones.
+            known = stored(earlier.join(names.distinct(), "location_name", "left_semi"), "known")
+            # New keys follow the largest one given so far, whether or not this extract names its address.
+            largest = earlier.agg(F.max("location_id_pk").alias("location_id_pk")).withColumn("location_name", F.lit(None).cast("string"))
             fresh = extend_keys(known.unionByName(largest), names, "location_name", "location_id_pk", bucket_by=prefix_bucket("location_name"))
-            first = {
-                "location": conform_columns("location", fresh),
-                "crime_report": conform_columns("crime_report", bridge_crime_report(survivors, kept)),
-                "quarantine": quarantined_lines(lines),
-            }
-            codes, _ = run_jobs([lambda: stored(resolve_code_conflicts(kept), "codes"), lambda: self.write(first, extract_no)])
-            added = self.changes("location", [extract_no]).drop("extract_no")
+            self.write({"location": conform_columns("location", fresh)}, extract_no)
+            return known
+
+        def add_codes(survivors: DataFrame) -> None:
+            """Write the code tables, and the offences of the reports."""
+            codes = stored(resolve_code_conflicts(kept), "codes")
             rows = {n: code_table(codes, t) for n, t in CODE_TABLES.items()}
-            rows["report"] = attach_location_key(report_rows(survivors), known.unionByName(added))
+            # The extract's offence codes are those of its lines.
+            rows["crime_report"] = bridge_crime_report(survivors, rows["crime"].select(F.col("crime_id_pk").alias("crm_cd")))
             self.write({n: conform_columns(n, df) for n, df in rows.items()}, extract_no)
-        finally:
-            for df in (known, survivors, kept):
-                df.unpersist()
+
+        survivors = stored(latest_line_per_report(kept), "survivors")
+        known, *_ = run_jobs(
+            [add_locations, lambda: add_codes(survivors), lambda: self.write({"quarantine": quarantined_lines(lines)}, extract_no)]
+        )
+        report = attach_location_key(report_rows(survivors), known.unionByName(self.written("location", extract_no)))
+        self.write({"report": conform_columns("report", report)}, extract_no)
+        self._done.add(extract_no)
 
 
 def streaming_load(spark: SparkSession, extracts_root: str, warehouse: str) -> dict[str, DataFrame]:

@@ -12,6 +12,7 @@ from blotter.plans import load
 from blotter.schema import FEED_SCHEMA, TABLE_ORDER
 from blotter.streaming.area_counts import AreaDayCounts, streaming_area_counts
 from blotter.streaming.bridge import streaming_bridge
+from blotter.streaming.extracts import AppliedExtracts
 from blotter.streaming.load import StreamedWarehouse, streaming_load
 from tests.conftest import rows_of_spark
 
@@ -121,6 +122,16 @@ def test_extracts_in_several_files_and_any_order_of_arrival(spark):
         assert rows_of_spark(run(spark, f"{many}/in", f"{state}/many")) == expected
 
 
+def test_each_micro_batch_applies_one_extract_in_order(spark):
+    root, batches = tempfile.mkdtemp(prefix="run-"), []
+    _write_extracts(_feed(spark), f"{root}/in", [3, 1, 2])
+    extracts = AppliedExtracts(spark, f"{root}/in", lambda lines, n: batches[-1].append(n), f"{root}/state")
+    for number in range(4):
+        batches.append([])
+        extracts.run(None, number)
+    assert batches == [[1], [2], [3], []]
+
+
 def test_new_files_for_an_earlier_extract_are_refused(spark):
     feed, root = _feed(spark), tempfile.mkdtemp(prefix="run-")
     _write_extracts(feed, f"{root}/in", [2])
