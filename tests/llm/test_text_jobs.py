@@ -282,6 +282,20 @@ def test_few_secrets_are_enough_to_find_unknown_formats(spark):
     assert sum("learned" in found[i] for i in range(300)) <= 3
 
 
+def test_secrets_are_learned_from_all_candidates_of_all_documents(spark, monkeypatch):
+    """All file names and passwords here are made up for the test."""
+    monkeypatch.setattr(secrets, "BLOCK", 300)
+    monkeypatch.setattr(secrets, "FEW", 3)
+    rows = [(i, " ".join(f"report-{i}-part-{k}-of-the-year" for k in range(40))) for i in range(30)]
+    rows += [(100 + i, f"password = made{i}up{i}word") for i in range(3)]
+    blocks = secrets.example_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(blocks) == 5
+    width = secrets.BEFORE + secrets.INSIDE + secrets.AFTER
+    inside = {b["windows"][i + secrets.BEFORE : i + width - secrets.AFTER].strip(b"\0") for b in blocks for i in range(0, len(b["windows"]), width)}
+    assert inside >= {f"report-{i}-part-{k}-of-the-year".encode() for i in range(30) for k in range(40)}
+    assert all(sum(b["secret"]) == 3 for b in blocks)
+
+
 def test_few_labels_tell_toxic_texts_apart():
     clean = [toxicity.words_of(prose(i, 40)) for i in range(40)]
     toxic = [toxicity.words_of(prose(100 + i, 40) + " you worthless idiot") for i in range(5)]
