@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from blotter.llm.bytes import BYTE_CHARACTERS, CHARACTER_BYTES
 from blotter.llm.merges import Merges
-from blotter.llm.workers import Memo, blocks, ship_package, tokenizer_file
+from blotter.llm.workers import Memo, blocks, tokenizer_file
+from blotter.session import ship_package
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 

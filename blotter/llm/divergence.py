@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.words import LETTERS, words
-from blotter.llm.workers import blocks, ship_package
-from blotter.session import stored
+from blotter.llm.workers import blocks
+from blotter.session import ship_package, stored
 
 # A term counts if so many documents of its language hold it.
 LEAST_DOCUMENTS = 3

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.workers import blocks, ship_package, text_bounds
+from blotter.llm.workers import blocks, text_bounds
+from blotter.session import ship_package
 
 PREDICTED = "doc_id long, held_out boolean, lang_pred string, score double"
 UNDETERMINED = "und"

@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.llm.workers import blocks, ship_package, text_bounds
+from blotter.llm.workers import blocks, text_bounds
+from blotter.session import ship_package
 
 SCANNED = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.workers import blocks, ship_package, text_bounds
+from blotter.llm.workers import blocks, text_bounds
 from blotter.operators.components import connected_components
-from blotter.session import stored
+from blotter.session import ship_package, stored
 
 SHINGLE_WORDS = 5
 # Links have at least this share of their joint shingles in common, in hundredths.

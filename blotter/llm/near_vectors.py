@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.vectors import matrix, usable
-from blotter.llm.workers import ship_package
 from blotter.operators.components import connected_components
-from blotter.session import stored
+from blotter.session import ship_package, stored
 
 LEAST_COSINE = 0.98
 PARTS = 4

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.vectors import matrix, usable
-from blotter.llm.workers import ship_package
-from blotter.session import stored
+from blotter.session import ship_package, stored
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 NEAREST = 20

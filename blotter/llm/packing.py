@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from blotter.llm.bytes import BYTE_CHARACTERS
-from blotter.llm.workers import Memo, ship_package, tokenizer_file
+from blotter.llm.workers import Memo, tokenizer_file
+from blotter.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.checksums import crc32
 from blotter.llm.words import LETTERS_AND_DIGITS, numbered, words
-from blotter.llm.workers import blocks, ship_package
-from blotter.session import stored
+from blotter.llm.workers import blocks
+from blotter.session import ship_package, stored
 
 BUCKETS = 10_000
 # Features are runs of 1 to so many words.

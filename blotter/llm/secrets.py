@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.workers import blocks, ship_package
-from blotter.session import stored
+from blotter.llm.workers import blocks
+from blotter.session import ship_package, stored
 
 FOUND = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 REDACTED = "[secret]"

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.byte_pairs import BLANK, BytePairs, byte_pairs
-from blotter.llm.workers import blocks, ship_package, tokenizer_file
+from blotter.llm.workers import blocks, tokenizer_file
+from blotter.session import ship_package
 
 EDITS = "array<struct<at:long, removed:long, inserted:string>>"
 COUNTED = "doc_id long, n_tokens long, leaves binary"

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.workers import blocks, ship_package
+from blotter.llm.workers import blocks
+from blotter.session import ship_package
 
 SCORED = "doc_id long, held_out boolean, score double, predicted int"
 

@@ -1,18 +1,12 @@
-"""What the text operators share: the package on every executor, texts in blocks, values worth remembering."""
+"""What the text operators share: texts in blocks, values worth remembering."""
 
 from __future__ import annotations
 
 import os
-import tempfile
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
-
-_shipped: set[str] = set()
 
 
 class Memo(dict):
@@ -36,20 +30,6 @@ class Memo(dict):
         return value
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Give every executor this package's source, once per application."""
-    sc = spark.sparkContext
-    if sc.applicationId in _shipped:
-        return
-    root = Path(__file__).resolve().parent.parent
-    archive = os.path.join(tempfile.mkdtemp(prefix="run-"), f"{root.name}.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        for source in sorted(root.rglob("*.py")):
-            z.write(source, source.relative_to(root.parent))
-    sc.addPyFile(archive)
-    _shipped.add(sc.applicationId)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -6,8 +6,10 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from blotter.operators import similar_cases
 from blotter.operators.forecast import forecast_errors, monthly_forecast
 from blotter.operators.near_repeats import near_repeats
 from blotter.operators.similar_cases import similar_solved_cases
@@ -34,7 +36,7 @@ def test_near_repeats_on_borders_ties_and_a_busy_address(spark):
     assert near_repeats(reports.where("false")).collect() == []
 
 
-def test_similar_cases_equal_brute_force(spark):
+def test_similar_cases_equal_brute_force(spark, monkeypatch):
     r = random.Random(2)
     codes = [f"{i:04d}" for i in range(14)]
     rows = []
@@ -54,6 +56,20 @@ def test_similar_cases_equal_brute_force(spark):
         want |= {(i, n, j, shared, -s) for n, (s, j, shared) in enumerate(sorted(found)[:3], 1)}
     lines = spark.createDataFrame(rows, "dr_no long, area int, crm_cd int, status string, mocodes string")
     assert {tuple(x) for x in similar_solved_cases(lines).collect()} == want
+    # The same if an area and offence has more reports than one task takes, or a task more pairs than it looks at together.
+    monkeypatch.setattr(similar_cases, "BLOCK", 20)
+    assert {tuple(x) for x in similar_solved_cases(lines).collect()} == want
+    monkeypatch.setattr(similar_cases, "_PAIRS", 50)
+    table = pa.table({"dr_no": range(300), "codes": [" ".join(sorted(r.sample(codes, 3))) for _ in range(300)]})
+    small = similar_cases.likest(table, table, 3)
+    monkeypatch.undo()
+    assert small.num_rows == 900 and small.equals(similar_cases.likest(table, table, 3))
+
+
+def test_pairs_of_similar_cases_do_not_leave_their_task(spark):
+    lines = spark.range(3000).selectExpr("id as dr_no", "1 as area", "5 as crm_cd", "if(id % 2 = 0, 'OP', 'AR') as status", "concat('0001 ', id) as mocodes")
+    plan = similar_solved_cases(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Window" not in plan.split("FlatMapCoGroupsInArrow")[0]
 
 
 def test_forecast_ignores_later_reports_and_beats_repeating_the_year(spark):
