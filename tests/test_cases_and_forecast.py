@@ -36,6 +36,16 @@ def test_near_repeats_on_borders_ties_and_a_busy_address(spark):
     assert near_repeats(reports.where("false")).collect() == []
 
 
+def test_pairs_of_near_reports_do_not_leave_their_task(spark):
+    reports = spark.range(3000).selectExpr(
+        "id as report_id_pk", "1 as crm_cd", "timestamp_ntz '2023-01-01 00:00:00' + make_dt_interval(0, 0, id) as date_occured", "34.0 + id % 50 / 10000 as latitude", "-118D as longitude"
+    )
+    found = near_repeats(reports)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("MapInArrow") and "Join" not in plan and "Window" not in plan
+    assert found.count() == 2999
+
+
 def test_similar_cases_equal_brute_force(spark, monkeypatch):
     r = random.Random(2)
     codes = [f"{i:04d}" for i in range(14)]
