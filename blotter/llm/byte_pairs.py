@@ -6,7 +6,6 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from blotter.llm.bytes import BYTE_CHARACTERS, CHARACTER_BYTES
 from blotter.llm.merges import Merges
-from blotter.llm.workers import Memo, blocks, tokenizer_file
+from blotter.llm.workers import Memo, blocks, kept_between_tasks, tokenizer_file
 from blotter.session import ship_package
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -79,7 +78,7 @@ class BytePairs:
         return self.spelled[at].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
@@ -91,7 +90,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(path)
-        for part in blocks(batches):
+        for part in blocks(batches, using=byte_pairs):
             ids = [pairs.encode(t or "").astype(np.int32) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
@@ -123,7 +122,7 @@ def round_trips(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(path)
-        for part in blocks(batches):
+        for part in blocks(batches, using=byte_pairs):
             counts, encoded, decoded = [], [], []
             for text in part.column("text").to_pylist():
                 ids = pairs.encode(text or "")

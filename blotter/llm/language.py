@@ -31,6 +31,8 @@ RIDGE = 1e-3
 _GRAM_BITS = 14
 _SMALL = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint32)
 _ROWS = 512
+# Bytes of text looked at together; their n-grams take some fifty times as much memory.
+_BLOCK = 1 << 19
 
 # Texts of fewer characters say too little to tell that they are in no learned language.
 JUDGED_CHARACTERS = 300
@@ -152,7 +154,7 @@ def predict_language(docs: DataFrame) -> DataFrame:
     model = train(docs)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in blocks(batches):
+        for part in blocks(batches, _BLOCK):
             names, scores = named(model, part.column("text"))
             columns = [part.column("doc_id"), part.column("held_out"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "lang_pred", "score"])
@@ -170,7 +172,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     model = train(docs)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in blocks(batches):
+        for part in blocks(batches, _BLOCK):
             texts = part.column("text").to_pylist()
             kept = np.array([any(map(str.isalpha, t or "")) for t in texts])
             if model is not None:

@@ -17,7 +17,6 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from blotter.llm.bytes import BYTE_CHARACTERS
-from blotter.llm.workers import Memo, tokenizer_file
+from blotter.llm.workers import Memo, kept_between_tasks, tokenizer_file
 from blotter.session import ship_package
 
 SEQUENCE_TOKENS = 4096
@@ -67,7 +66,7 @@ class RunIds:
         return b"".join(map(self.runs.__getitem__, text.split(" ")))
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def run_ids(path: str) -> RunIds:
     return RunIds(path)
 

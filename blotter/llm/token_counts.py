@@ -103,7 +103,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(path)
-        for part in blocks(batches):
+        for part in blocks(batches, using=byte_pairs):
             trees = [count_tree(pairs, t or "") for t in part.column("text").to_pylist()]
             leaves = [t.levels[0].astype(np.int32).tobytes() for t in trees]
             columns = [part.column("doc_id"), pa.array([t.tokens for t in trees], pa.int64()), pa.array(leaves, pa.binary())]
@@ -125,7 +125,7 @@ def recount_tokens(edited: DataFrame, tokenizer: str | None = None) -> DataFrame
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(path)
-        for part in blocks(batches):
+        for part in blocks(batches, using=byte_pairs):
             rows = []
             for doc_id, text, edits, kept in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "edits", "leaves"))):
                 text, encoded, applied = text or "", 0, 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,16 @@ class Memo(dict):
         return value
 
 
+_kept: list[Callable] = []
+
+
+def kept_between_tasks(make: Callable) -> Callable:
+    """``make`` with its last result kept for later tasks of this process, until one of them reads :func:`blocks` for other work."""
+    cached = lru_cache(maxsize=1)(make)
+    _kept.append(cached)
+    return cached
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -47,8 +58,14 @@ def text_bounds(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with about ``size`` bytes of column ``text``; one longer text stands alone."""
+def blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 21, using: Callable | None = None) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about ``size`` bytes of column ``text``; one longer text stands alone.
+
+    One process serves many jobs, so what earlier ones left there is let go first, except for what ``using`` gave.
+    """
+    for cached in _kept:
+        if cached is not using:
+            cached.cache_clear()
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import string
+import weakref
 import zlib
 from array import array
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from blotter.llm import byte_pairs, language, licenses, near_duplicates, packing, secrets, token_counts, toxicity
-from blotter.llm.workers import tokenizer_file
+from blotter.llm.workers import blocks, tokenizer_file
 
 WORDS = "the of and river stone cloud lamp window garden paper silver quiet morning letter bridge".split()
 SCHEMA = "doc_id long, text string, lang string, extra int"
@@ -302,3 +305,16 @@ def test_few_labels_tell_toxic_texts_apart():
     model = toxicity.ToxicityModel(toxic, clean)
     scores = model.score([prose(7, 30), prose(8, 30) + " what an id-iot"])
     assert scores[0] < 0.5 <= scores[1]
+
+
+def test_remembered_tokens_are_let_go_when_other_work_begins():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["a stone lamp", None]})
+    path = tokenizer_file("word_bpe_49k.json")
+    list(packing.pack_partition(iter([batch]), path, 4096, 2, 0))
+    kept = weakref.ref(packing.run_ids(path))
+    list(packing.pack_partition(iter([batch]), path, 4096, 2, 0))
+    assert kept() is packing.run_ids(path) and "stone" in kept().runs
+    assert [b.num_rows for b in blocks(iter([batch]), using=packing.run_ids)] == [2] and kept() is not None
+    assert [b.num_rows for b in blocks(iter([batch]))] == [2]
+    gc.collect()
+    assert kept() is None
