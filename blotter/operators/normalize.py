@@ -19,13 +19,18 @@ def code_pairs(feed: DataFrame, table: CodeTable) -> DataFrame:
     )
 
 
+def greatest_texts(pairs: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """The greatest non-null ``text`` of each of ``keys`` (null if none).
+
+    Spark sorts all rows to find a greatest text, so only distinct ones are handed on. Without the repartitioning
+    the optimizer takes ``distinct`` out again, as it can't change a maximum.
+    """
+    return pairs.distinct().repartition(*keys).groupBy(*keys).agg(F.max(text).alias(text))
+
+
 def resolved_codes(feed: DataFrame, table: CodeTable) -> DataFrame:
     """One row per non-null code with its greatest non-null description (null if none)."""
-    return (
-        feed.where(F.col(table.feed_code).isNotNull())
-        .groupBy(F.col(table.feed_code).alias(table.key))
-        .agg(F.max(table.feed_value).alias(table.value))
-    )
+    return greatest_texts(code_pairs(feed, table), [table.key], table.value)
 
 
 def resolve_code_conflicts(feed: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def resolve_code_conflicts(feed: DataFrame) -> DataFrame:
         for name, t in CODE_TABLES.items()
     ]
     coded = feed.select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*").where(F.col("code").isNotNull())
-    return coded.groupBy("table_name", "code").agg(F.max("description").alias("description"))
+    return greatest_texts(coded, ["table_name", "code"], "description")
 
 
 def code_table(codes: DataFrame, table: CodeTable) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 from blotter import jobs
-from blotter.operators import cleanse
+from blotter.operators import cleanse, normalize
 from blotter.operators.model import report_histories, score_open_reports, train_clearance_model
 from blotter.operators.survivors import latest_line_per_report
 from blotter.plans.load import first_load_tables
+from blotter.schema import CODE_TABLES
 from tests.conftest import data_dir
 
 
@@ -62,3 +63,14 @@ def test_feed_scan_is_pruned(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<area:int,lat:double,lon:double>" in scan
+
+
+def test_code_tables_sort_distinct_texts_only(spark):
+    """A greatest text is found by sorting; lines are to be counted into distinct pairs before that."""
+    rows = [(k % 3, f"text {k % 2}" if k % 3 else None) for k in range(60)] + [(None, "no code")]
+    lines = spark.createDataFrame(rows, "area int, area_name string")
+    codes = normalize.resolved_codes(lines, CODE_TABLES["area"])
+    assert {tuple(r) for r in codes.collect()} == {(0, None), (1, "text 1"), (2, "text 1")}
+    plan = codes._jdf.queryExecution().sparkPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in aggregates[-1] and "SortAggregate" in aggregates[0]
