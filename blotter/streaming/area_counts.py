@@ -51,11 +51,13 @@ class AreaDayCounts:
         return max(days) - dt.timedelta(days=self.delay_days) if days else None
 
     def apply(self, lines: DataFrame, extract_no: int) -> None:
-        dated = lines.withColumn("rpt_day", parse_day("date_rptd")).where(F.col("rpt_day").isNotNull())
-        mark = self.watermark(extract_no)
-        on_time = F.lit(True) if mark is None else F.col("rpt_day") >= F.lit(mark)
-        late = dated.where(~on_time).drop("rpt_day", "extract_no")
-        accepted = dated.where(on_time).groupBy("area", "rpt_day").agg(F.count(F.lit(1)).alias("lines"))
+        day, mark = parse_day("date_rptd"), self.watermark(extract_no)
+        late = lines.where(F.lit(False) if mark is None else day < F.lit(mark)).drop("extract_no")
+        # Lines are counted by the text of their day first: parsing the few texts is much less work than parsing every line's.
+        texts = lines.groupBy("area", "date_rptd").agg(F.count(F.lit(1)).alias("lines"))
+        on_time = F.when(day.isNotNull() if mark is None else day >= F.lit(mark), F.col("lines"))
+        # A filter on the sums, unlike one on the days, isn't moved ahead of the first count.
+        accepted = texts.groupBy("area", day.alias("rpt_day")).agg(F.sum(on_time).alias("lines")).where(F.col("lines").isNotNull())
         counts = f"{self.state}/counts/extract_no={extract_no}"
         run_jobs(
             [
