@@ -70,10 +70,14 @@ def too_long_rules() -> list[Column]:
 
 
 def is_too_long() -> Column:
-    """True for lines breaking a length rule; such lines are quarantined before loading."""
-    conds = [text_length(c) > CODE_LENGTH for c in FEED_CODE_COLUMNS]
-    conds += [text_length(c) > TEXT_LENGTH for c in FEED_TEXT_COLUMNS]
-    conds.append(text_length(normalize_address("location")) > TEXT_LENGTH)
+    """True for lines breaking a length rule; such lines are quarantined before loading.
+
+    A text has no more characters than bytes, and normalizing an address never adds any. So only the few texts with more
+    bytes than characters allowed are normalized and counted.
+    """
+    conds = [(F.octet_length(c) > CODE_LENGTH) & (text_length(c) > CODE_LENGTH) for c in FEED_CODE_COLUMNS]
+    conds += [(F.octet_length(c) > TEXT_LENGTH) & (text_length(c) > TEXT_LENGTH) for c in FEED_TEXT_COLUMNS]
+    conds.append((F.octet_length("location") > TEXT_LENGTH) & (text_length(normalize_address("location")) > TEXT_LENGTH))
     out = F.lit(False)
     for c in conds:
         out = out | F.coalesce(c, F.lit(False))

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import load
-from blotter.schema import FEED_SCHEMA, TABLE_ORDER
+from blotter.operators.survivors import latest_line_per_report
+from blotter.schema import FEED_SCHEMA, OFFENCE_SLOTS, TABLE_ORDER
 from blotter.streaming.area_counts import AreaDayCounts, streaming_area_counts
-from blotter.streaming.bridge import streaming_bridge
+from blotter.streaming.bridge import latest_slots, streaming_bridge
 from blotter.streaming.extracts import AppliedExtracts
 from blotter.streaming.load import StreamedWarehouse, streaming_load
 from tests.conftest import rows_of_spark
@@ -140,3 +141,18 @@ def test_new_files_for_an_earlier_extract_are_refused(spark):
     with pytest.raises(Exception, match="extract 1 has new files, but extract 2 is already applied"):
         streaming_area_counts(spark, f"{root}/in", f"{root}/state")
     assert rows_of_spark(AreaDayCounts(spark, f"{root}/state").result()) == before
+
+
+def test_latest_slots_are_those_of_the_surviving_lines(spark):
+    # Made-up lines: (report, primary offence, second slot, third slot).
+    lines = [
+        (1, 110, 120, None), (2, 110, 120, None), (2, 110, 120, None), (3, 110, 120, None), (3, 120, None, 130),
+        (4, 110, None, None), (4, 110, 140, None), (5, 150, None, 110), (5, 140, 120, 110), (None, 110, 120, 130),
+    ]
+    known = {"dr_no": 0, "crm_cd": 1, "crm_cd_1": 1, "crm_cd_2": 2, "crm_cd_3": 3}
+    rows = [tuple(line[known[f.name]] if f.name in known else None for f in FEED_SCHEMA.fields) for line in lines]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    slots = latest_slots(feed)
+    assert rows_of_spark(slots) == rows_of_spark(latest_line_per_report(feed).select("dr_no", *OFFENCE_SLOTS))
+    got = {r[0]: tuple(r)[1:] for r in slots.collect()}
+    assert got == {1: (110, 120, None, None), 2: (110, 120, None, None), 3: (120, None, 130, None), 4: (110, 140, None, None), 5: (150, None, 110, None)}
