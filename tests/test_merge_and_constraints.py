@@ -10,9 +10,10 @@ from blotter.operators.constraints import (
     check_foreign_key,
     check_primary_key,
     conform_to_schema,
+    foreign_key_violations,
 )
 from blotter.operators.merge import MergeError, insert_missing, upsert
-from blotter.schema import REPORT_SCHEMA
+from blotter.schema import REPORT_SCHEMA, Reference
 
 
 def _rows(df):
@@ -90,3 +91,12 @@ def test_cascade_update(spark):
     got = sorted(((r.report_id_pk, r.area_id_fk) for r in out["report"].collect()), key=repr)
     assert got == sorted([(10, 99), (11, 9), (12, 99), (12, None)], key=repr)
     assert out["report"].schema == tables["report"].schema
+
+
+def test_references_are_checked_without_sorting_or_joining(spark):
+    child = spark.createDataFrame([(1,), (1,), (2,), (7,), (7,), (None,)], "report_id_fk long")
+    parent = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "report_id_pk long")
+    found = foreign_key_violations(child, parent, Reference("crime_report", "report_id_fk", "report", "report_id_pk"))
+    assert [tuple(r) for r in found.collect()] == [("crime_report", "report_id_fk", "7", 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
